@@ -51,36 +51,49 @@ def dictionary_arrays(dictionary: DataFrame, columns: Sequence[str]) -> list[lis
     return [found.get(c, []) for c in columns]
 
 
-def indexer_from_dictionary(dictionary: DataFrame, columns: Sequence[str],
-                            handle_invalid: str = "skip") -> StringIndexerModel:
-    """A StringIndexerModel whose order is exactly the published dictionary."""
+def indexers_from_dictionary(dictionary: DataFrame, columns: Sequence[str],
+                             handle_invalid: str = "skip") -> list[StringIndexerModel]:
+    """One single-column StringIndexerModel per column, in the published order."""
     arrays = dictionary_arrays(dictionary, columns)
     empty = [c for c, a in zip(columns, arrays) if not a]
     if empty:
         raise ValueError(f"no non-null values to index in {empty}")
-    return StringIndexerModel.from_arrays_of_labels(
-        arrays, inputCols=list(columns), outputCols=[index_column(c) for c in columns],
-        handleInvalid=handle_invalid,
-    )
+    return [
+        StringIndexerModel.from_labels(labels, inputCol=c, outputCol=index_column(c), handleInvalid=handle_invalid)
+        for c, labels in zip(columns, arrays)
+    ]
 
 
 def fit_indexers(records: DataFrame, columns: Sequence[str], handle_invalid: str = "skip") -> PipelineModel:
-    """Fit the dictionaries of ``columns`` on ``records`` as one saveable model."""
-    model = indexer_from_dictionary(value_dictionary(records, columns), columns, handle_invalid)
-    return PipelineModel(stages=[model])
+    """Fit the dictionaries of ``columns`` on ``records`` as one saveable model.
+
+    Under skip mode each stage drops rows whose value is null or unseen, so
+    the chain keeps exactly the rows valid in every column.
+    """
+    return PipelineModel(stages=indexers_from_dictionary(value_dictionary(records, columns), columns, handle_invalid))
 
 
-def indexer_stage(model: PipelineModel) -> StringIndexerModel:
-    for stage in model.stages:
-        if isinstance(stage, StringIndexerModel):
-            return stage
-    raise ValueError("model holds no string indexer")
+def indexers(model: PipelineModel) -> list[StringIndexerModel]:
+    """The string indexer stages of a fitted feature model."""
+    found = [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
+    if not found:
+        raise ValueError("model holds no string indexer")
+    return found
 
 
 def model_dictionary_sizes(model: PipelineModel) -> dict[str, int]:
     """Number of indexed values per input column of a fitted feature model."""
-    stage = indexer_stage(model)
-    return {c: len(labels) for c, labels in zip(stage.getInputCols(), stage.labelsArray)}
+    return {stage.getInputCol(): len(stage.labels) for stage in indexers(model)}
+
+
+def select_indexers(model: PipelineModel, columns: Sequence[str], handle_invalid: str) -> PipelineModel:
+    """A model holding only the dictionaries of ``columns``, in a given invalid mode."""
+    picked = [
+        StringIndexerModel.from_labels(stage.labels, inputCol=stage.getInputCol(), outputCol=stage.getOutputCol(),
+                                       handleInvalid=handle_invalid)
+        for stage in indexers(model) if stage.getInputCol() in columns
+    ]
+    return PipelineModel(stages=picked)
 
 
 def strict_index(column: str) -> Column:
@@ -93,10 +106,9 @@ def strict_index(column: str) -> Column:
 
 def apply_keep(model: PipelineModel, records: DataFrame) -> DataFrame:
     """Index in keep mode: a null value gets index k, k = dictionary size."""
-    stage = indexer_stage(model)
-    kept = StringIndexerModel.from_arrays_of_labels(
-        stage.labelsArray, inputCols=stage.getInputCols(), outputCols=stage.getOutputCols(), handleInvalid="keep"
-    ).transform(records)
-    for c, out, labels in zip(stage.getInputCols(), stage.getOutputCols(), stage.labelsArray):
-        kept = kept.withColumn(out, F.when(F.col(c).isNull(), F.lit(float(len(labels)))).otherwise(F.col(out)))
-    return kept
+    out = records
+    for stage in indexers(model):
+        c, o, labels = stage.getInputCol(), stage.getOutputCol(), stage.labels
+        keep = StringIndexerModel.from_labels(labels, inputCol=c, outputCol=o, handleInvalid="keep")
+        out = keep.transform(out).withColumn(o, F.when(F.col(c).isNull(), F.lit(float(len(labels)))).otherwise(F.col(o)))
+    return out
