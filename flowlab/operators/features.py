@@ -16,9 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param.shared import HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,3 +134,24 @@ def vector_index(labelled: DataFrame, max_categories: int = 10) -> DataFrame:
         vector_to_array("indexed").alias("features"),
         F.array(*[F.lit(i) for i in categorical]).cast("array<int>").alias("categorical"),
     )
+
+
+class FlowFeatureAssembler(Transformer, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage: raw continuous text plus discrete indexes to the ML vector.
+
+    Reads the nine study features (continuous slots from their text, discrete
+    slots from the ``<name>Index`` columns of preceding indexers), keeps rows
+    whose slots are all finite, and writes a dense vector. It is a pure column
+    expression, so it runs inside Spark's code generation; it saves and loads
+    with the rest of a pipeline.
+    """
+
+    def __init__(self, outputCol: str = "vector"):
+        super().__init__()
+        self._setDefault(outputCol="vector")
+        self._set(outputCol=outputCol)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        arr = feature_array()
+        out = dataset.withColumn("_slots", arr).where(finite_features("_slots"))
+        return out.withColumn(self.getOutputCol(), array_to_vector(F.col("_slots"))).drop("_slots")
