@@ -179,16 +179,13 @@ def typed_flow_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def class_balance_by_capture(spark: SparkSession, table_dir: str) -> DataFrame:
     """Records per capture and class, with the class share of the capture."""
-    from pyspark.sql import Window
-
     counts = common.records(spark, table_dir).groupBy("capture_id", "labelName").agg(
         F.count(F.lit(1)).alias("n")
     )
-    per_capture = Window.partitionBy("capture_id")
+    totals = counts.groupBy("capture_id").agg(F.sum("n").alias("_total"))
     captures = broadcast_if_small(common.tables(spark, table_dir).captures.select("capture_id", "capture_name"))
-    return counts.withColumn("share", F.col("n") / F.sum("n").over(per_capture)).join(
-        captures, "capture_id", "left"
-    ).select("capture_id", "capture_name", "labelName", "n", "share")
+    return counts.join(totals, "capture_id").join(captures, "capture_id", "left").select(
+        "capture_id", "capture_name", "labelName", "n", (F.col("n") / F.col("_total")).alias("share"))
 
 
 def infected_host_check(spark: SparkSession, table_dir: str) -> DataFrame:
