@@ -265,3 +265,51 @@ def nb_parameters(spark: SparkSession, table_dir: str, smoothing: float = 1.0) -
     )
 
 
+
+
+def _sql_slots() -> str:
+    """DuckDB list of {i, v, s} per slot: index, value, and whether the slot is stored."""
+    parts = []
+    for i, f in enumerate(DEFAULT_FEATURES):
+        if f in DISCRETE_FEATURES:
+            alias = {"Proto": "dp", "Dir": "dd", "State": "ds"}[f]
+            parts.append(f"{{'i': {i}, 'v': {alias}.idx, 's': true}}")
+        else:
+            parts.append(f"{{'i': {i}, 'v': coalesce({_sql_value('r.' + f)}, 0.0), "
+                         f"'s': r.{f} IS NOT NULL AND r.{f} <> ''}}")
+    return "[" + ", ".join(parts) + "]"
+
+
+ASSEMBLE_SPARSE_SQL = f"""
+WITH r AS ({_SQL_RECORDS}), {_SQL_DICTS},
+ls AS (SELECT r.id, {_sql_slots()} AS slots
+       FROM r JOIN dl ON r.labelName = dl.v JOIN dp ON r.Proto = dp.v JOIN dd ON r.Dir = dd.v JOIN ds ON r.State = ds.v)
+SELECT id, CAST(9 AS INTEGER) AS size,
+       CAST(list_transform(list_filter(slots, lambda x: x.s), lambda x: x.i) AS INTEGER[]) AS indices,
+       list_transform(list_filter(slots, lambda x: x.s), lambda x: x.v) AS "values"
+FROM ls
+"""
+
+FEATURES_FROM_SAVED_SQL = f"""
+WITH r AS ({_SQL_RECORDS}), rf AS (SELECT * FROM r WHERE capture_id BETWEEN 11 AND 16),
+{", ".join([_sql_dict("labelName", "dl", "rf"), _sql_dict("Proto", "dp", "rf"), _sql_dict("Dir", "dd", "rf"),
+            _sql_dict("State", "ds", "rf")])}
+SELECT r.id, dl.idx AS labelIndex, r.labelName, {_SQL_FEATURES} AS features
+FROM r JOIN dl ON r.labelName = dl.v JOIN dp ON r.Proto = dp.v JOIN dd ON r.Dir = dd.v JOIN ds ON r.State = ds.v
+"""
+
+VECTOR_INDEX_SQL = f"""
+WITH ls AS ({LABELLED_SET_SQL}),
+x AS (SELECT id, CAST(j AS INTEGER) AS j, features[j + 1] AS v FROM ls, range(9) t(j)),
+d AS (SELECT DISTINCT j, v FROM x),
+cat AS (SELECT j FROM d GROUP BY j HAVING count(*) <= 10),
+z AS (SELECT j, bool_or(v = 0.0) AS has_zero FROM d WHERE j IN (SELECT j FROM cat) GROUP BY j),
+codes AS (SELECT d.j, d.v, CASE WHEN d.v = 0.0 THEN 0.0
+                 ELSE CAST(row_number() OVER (PARTITION BY d.j, d.v = 0.0 ORDER BY d.v) - 1
+                           + CASE WHEN z.has_zero THEN 1 ELSE 0 END AS DOUBLE) END AS code
+          FROM d JOIN z USING (j)),
+cl AS (SELECT CAST(coalesce(list(j ORDER BY j), []) AS INTEGER[]) AS categorical FROM cat)
+SELECT x.id, list(coalesce(codes.code, x.v) ORDER BY x.j) AS features, any_value(cl.categorical) AS categorical
+FROM x LEFT JOIN codes ON codes.j = x.j AND codes.v = x.v, cl
+GROUP BY x.id
+"""

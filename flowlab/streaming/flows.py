@@ -110,3 +110,14 @@ def start_label_counts(spark: SparkSession, landing: str, output: str, checkpoin
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
+
+
+# Final counts of the running class-count stream, as reference SQL (DuckDB).
+LABEL_COUNTS_SQL = """
+SELECT capture_id, labelName, count(*) AS n FROM (
+  SELECT DISTINCT flow_id, capture_id,
+         CASE WHEN regexp_matches(Label, 'Bot') THEN 'bot' WHEN regexp_matches(Label, 'Normal') THEN 'normal'
+              WHEN regexp_matches(Label, 'Background') THEN 'background' ELSE Label END AS labelName
+  FROM netflows)
+GROUP BY capture_id, labelName
+"""
