@@ -48,3 +48,8 @@ def assert_same_rows(df, table_dir: str, sql: str, check_columns: bool = True) -
     for g, w in zip(got, want):
         assert g == w, (g, w)
     return len(got)
+
+
+def bag(df) -> list[tuple]:
+    """Rows of ``df`` as a sorted list of normalised tuples (NaN made comparable)."""
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
