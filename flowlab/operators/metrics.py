@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LABEL_METRICS = (("Precision", "precision"), ("Recall", "recall"), ("F1", "f1"),
@@ -42,16 +42,25 @@ def _safe_div(num, den):
 
 
 def per_label(conf: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
-    """(keys..., labelIndex, precision, recall, f1, false_positive, true_positive)."""
+    """(keys..., labelIndex, actual, N, tp, precision, recall, f1, false_positive, true_positive).
+
+    One aggregation: every confusion cell adds its count to ``actual`` (and
+    ``tp`` when correct) of its true class and to ``predicted`` of its
+    predicted class. N comes from a window over the group's classes.
+    """
     keys = list(keys)
-    actual = conf.groupBy(*keys, "labelIndex").agg(
-        F.sum("n").alias("actual"),
-        F.sum(F.when(F.col("labelIndex") == F.col("prediction"), F.col("n")).otherwise(0)).alias("tp"),
+    n = F.col("n")
+    credit = F.array(
+        F.struct(F.col("labelIndex").alias("c"), n.alias("a"),
+                 F.when(F.col("labelIndex") == F.col("prediction"), n).otherwise(F.lit(0).cast("long")).alias("t"),
+                 F.lit(0).cast("long").alias("p")),
+        F.struct(F.col("prediction").alias("c"), F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("t"),
+                 n.alias("p")),
     )
-    predicted = conf.groupBy(*keys, F.col("prediction").alias("labelIndex")).agg(F.sum("n").alias("predicted"))
-    total = conf.groupBy(*keys).agg(F.sum("n").alias("N"))
-    m = actual.join(predicted, [*keys, "labelIndex"], "left").join(total, keys)
-    m = m.withColumn("predicted", F.coalesce(F.col("predicted"), F.lit(0)))
+    stats = conf.select(*keys, F.inline(credit)).groupBy(*keys, F.col("c").alias("labelIndex")).agg(
+        F.sum("a").alias("actual"), F.sum("t").alias("tp"), F.sum("p").alias("predicted"))
+    group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    m = stats.withColumn("N", F.sum("actual").over(group)).where(F.col("actual") > 0)
     precision = F.when(F.col("predicted") == 0, F.lit(0.0)).otherwise(F.col("tp") / F.col("predicted"))
     recall = F.col("tp") / F.col("actual")
     m = m.withColumn("precision", precision).withColumn("recall", recall)
@@ -62,32 +71,29 @@ def per_label(conf: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
         (F.col("predicted") - F.col("tp")) / (F.col("N") - F.col("actual"))
     )
     return m.select(
-        *keys, "labelIndex", "actual", "N", "precision", "recall", f1.alias("f1"),
+        *keys, "labelIndex", "actual", "N", "tp", "precision", "recall", f1.alias("f1"),
         fpr.alias("false_positive"), F.col("recall").alias("true_positive"),
     )
 
 
-def general(conf: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
-    """(keys..., n, accuracy, f1, w_false_positive, w_true_positive, w_precision, w_recall)."""
+def general_from_labels(pl: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
+    """Whole-group metrics from per-class rows (weights actual / N)."""
     keys = list(keys)
-    pl = per_label(conf, keys)
     w = F.col("actual") / F.col("N")
-    weighted = pl.groupBy(*keys).agg(
-        F.first("N").alias("n"),
+    return pl.groupBy(*keys).agg(
+        F.first("N").cast("long").alias("n"),
+        (F.sum("tp") / F.first("N")).alias("accuracy"),
         F.sum(w * F.col("f1")).alias("f1"),
         F.sum(w * F.col("false_positive")).alias("w_false_positive"),
         F.sum(w * F.col("true_positive")).alias("w_true_positive"),
         F.sum(w * F.col("precision")).alias("w_precision"),
         F.sum(w * F.col("recall")).alias("w_recall"),
     )
-    correct = conf.groupBy(*keys).agg(
-        F.sum(F.when(F.col("labelIndex") == F.col("prediction"), F.col("n")).otherwise(0)).alias("_correct"),
-        F.sum("n").alias("_n"),
-    )
-    return weighted.join(correct, keys).select(
-        *keys, F.col("n").cast("long").alias("n"), (F.col("_correct") / F.col("_n")).alias("accuracy"),
-        "f1", "w_false_positive", "w_true_positive", "w_precision", "w_recall",
-    )
+
+
+def general(conf: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
+    """(keys..., n, accuracy, f1, w_false_positive, w_true_positive, w_precision, w_recall)."""
+    return general_from_labels(per_label(conf, keys), keys)
 
 
 def metrics_long(conf: DataFrame, label_names: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
@@ -96,13 +102,14 @@ def metrics_long(conf: DataFrame, label_names: DataFrame, keys: Sequence[str] =
     ``label_names`` maps labelIndex to labelName (one row per index).
     """
     keys = list(keys)
-    pl = per_label(conf, keys).join(label_names.select("labelIndex", "labelName"), "labelIndex", "left")
+    stats = per_label(conf, keys)
+    pl = stats.join(label_names.select("labelIndex", "labelName"), "labelIndex", "left")
     label_rows = pl.select(
         *keys, F.lit("label").alias("scope"), F.col("labelName").alias("label"),
         F.inline(F.array(*[F.struct(F.lit(name).alias("metric"), F.col(c).cast("double").alias("value"))
                            for name, c in LABEL_METRICS])),
     )
-    gen = general(conf, keys)
+    gen = general_from_labels(stats, keys)
     general_rows = gen.select(
         *keys, F.lit("general").alias("scope"), F.lit("general").alias("label"),
         F.inline(F.array(*[F.struct(F.lit(name).alias("metric"), F.col(c).cast("double").alias("value"))

@@ -6,8 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlab.operators.features import INDEXED_COLUMNS, fit_feature_model, labelled_records
-from flowlab.operators.indexing import value_dictionary
+from flowlab.functions.labels import collapse_label
+from flowlab.operators.features import fit_feature_model, labelled_records
 from flowlab.sources.flows import FlowTables
 from flowlab.workspace import dataset_root
 
@@ -23,16 +23,25 @@ def records(spark: SparkSession, table_dir: str) -> DataFrame:
     return labelled_records(tables(spark, table_dir).netflows)
 
 
-def dictionary(spark: SparkSession, table_dir: str) -> DataFrame:
-    """(feature, value, n, idx) of labelName, Proto, Dir, State over all records."""
-    return value_dictionary(records(spark, table_dir), INDEXED_COLUMNS)
+def class_names(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(id, capture_id, labelName) per record.
+
+    Only the three needed columns are shuffled to drop copies, and every job
+    that needs the truth uses this same plan, so Spark can reuse its shuffle.
+    """
+    flows = tables(spark, table_dir).netflows.select("flow_id", "capture_id", "Label")
+    return flows.dropDuplicates(["flow_id"]).select(
+        F.col("flow_id").alias("id"), "capture_id", collapse_label("Label").alias("labelName"))
 
 
 def label_dictionary(spark: SparkSession, table_dir: str) -> DataFrame:
-    """(labelIndex, labelName, n) of the collapsed classes."""
-    return dictionary(spark, table_dir).where(F.col("feature") == "labelName").select(
-        F.col("idx").alias("labelIndex"), F.col("value").alias("labelName"), "n"
-    )
+    """(labelIndex, labelName, n) of the collapsed classes, by falling frequency."""
+    from pyspark.sql import Window
+
+    counts = class_names(spark, table_dir).where(F.col("labelName").isNotNull()).groupBy("labelName").agg(
+        F.count(F.lit(1)).alias("n"))
+    order = Window.orderBy(F.col("n").desc(), F.col("labelName").asc())
+    return counts.select((F.row_number().over(order) - 1).cast("double").alias("labelIndex"), "labelName", "n")
 
 
 def feature_model(spark: SparkSession, table_dir: str) -> PipelineModel:
@@ -41,21 +50,24 @@ def feature_model(spark: SparkSession, table_dir: str) -> PipelineModel:
 
 
 def truth(spark: SparkSession, table_dir: str) -> DataFrame:
-    """(id, labelName, labelIndex) for every record with a non-null class."""
-    return records(spark, table_dir).where(F.col("labelName").isNotNull()).join(
+    """(id, labelName, labelIndex, capture_id) for every record with a non-null class."""
+    return class_names(spark, table_dir).where(F.col("labelName").isNotNull()).join(
         label_dictionary(spark, table_dir).select("labelName", "labelIndex"), "labelName"
-    ).select("id", "labelName", "labelIndex")
+    ).select("id", "labelName", "labelIndex", "capture_id")
 
 
 def scored_set(spark: SparkSession, table_dir: str) -> DataFrame:
     """Stored predictions with their truth: one row per run and scored flow.
 
     Copies of a (run, flow) score count once; flows missing from the flow
-    table, or without a class, are left out.
+    table, or without a class, are left out. Scores are hash-partitioned on
+    flow_id once: removing copies and joining with the truth (also keyed by
+    flow id) both reuse that partitioning.
     """
-    scores = tables(spark, table_dir).flow_scores.dropDuplicates(["run_id", "flow_id"])
+    scores = tables(spark, table_dir).flow_scores.select("run_id", "method", "flow_id", "prediction")
+    scores = scores.repartition("flow_id").dropDuplicates(["run_id", "flow_id"])
     return scores.join(truth(spark, table_dir), scores["flow_id"] == F.col("id")).select(
-        "run_id", "method", "flow_id", "prediction", "labelIndex", "labelName"
+        "run_id", "method", "flow_id", "prediction", "labelIndex", "labelName", "capture_id"
     )
 
 

@@ -158,7 +158,7 @@ def label_dictionary(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def index_label(spark: SparkSession, table_dir: str) -> DataFrame:
     """id, labelName, labelIndex of every record with a class (skip mode)."""
-    return common.truth(spark, table_dir)
+    return common.truth(spark, table_dir).select("id", "labelName", "labelIndex")
 
 
 def index_label_strict(spark: SparkSession, table_dir: str) -> DataFrame:

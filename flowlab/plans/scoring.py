@@ -256,10 +256,8 @@ def prediction_count(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def metrics_by_capture(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per-class and whole-run metrics of every (run, capture)."""
-    recs = common.records(spark, table_dir).select(F.col("id").alias("flow_id"), "capture_id")
-    scored = common.scored_set(spark, table_dir).join(recs, "flow_id")
     keys = ("run_id", "capture_id")
-    long = M.metrics_long(M.confusion(scored, keys), _label_names(spark, table_dir), keys)
+    long = M.metrics_long(M.confusion(common.scored_set(spark, table_dir), keys), _label_names(spark, table_dir), keys)
     captures = broadcast_if_small(common.tables(spark, table_dir).captures.select("capture_id", "capture_name"))
     return long.join(captures, "capture_id", "left").select(
         "run_id", "capture_id", "capture_name", "scope", "label", "metric", "value")
