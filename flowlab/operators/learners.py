@@ -102,14 +102,18 @@ def with_label_metadata(df: DataFrame, num_classes: int) -> DataFrame:
     return df.withColumn(LABEL, F.col(LABEL).alias(LABEL, metadata=meta))
 
 
-def permute_labels(df: DataFrame, seed: int = 1, buckets: int = 64) -> DataFrame:
+def permute_labels(df: DataFrame, seed: int = 1, rows_per_bucket: int = 1 << 20) -> DataFrame:
     """Shuffle ``labelIndex`` (and ``labelName``) among the rows of ``df``.
 
-    Rows fall into random buckets; within a bucket, labels are re-dealt in a
-    second random order. Each bucket is small relative to the data, so no task
-    holds more than its share. Used as a no-signal control for learners.
+    Rows fall into random buckets of about ``rows_per_bucket`` rows; within a
+    bucket, labels are re-dealt in a second random order. The bucket count
+    grows with the row count, so no window task holds more than about
+    ``rows_per_bucket`` rows, and every label stays in use exactly as often.
+    Used as a no-signal control for learners.
     """
-    keyed = df.withColumn("_b", (uniform(seed, "id", "perm-bucket") * buckets).cast("int"))
+    buckets = max(1, -(-df.count() // int(rows_per_bucket)))
+    keyed = df.withColumn("_b", F.least((uniform(seed, "id", "perm-bucket") * buckets).cast("long"),
+                                        F.lit(buckets - 1)))
     pos = Window.partitionBy("_b").orderBy(uniform(seed, "id", "perm-row"), "id")
     lab = Window.partitionBy("_b").orderBy(uniform(seed, "id", "perm-label"), "id")
     rows = keyed.withColumn("_p", F.row_number().over(pos))

@@ -46,32 +46,60 @@ def random_split(df: DataFrame, seed: int = 42, train_perc: float = 0.8) -> Data
 
 
 def exact_split(df: DataFrame, seed: int = 42, train_perc: float = 0.8, class_col: str = "labelName",
-                id_col: str = "id", buckets: int = 1 << 20) -> DataFrame:
+                id_col: str = "id", buckets: int = 1 << 12, levels: int = 2) -> DataFrame:
     """Exactly ``floor(train_perc * n + 0.5)`` train rows per class.
 
-    Rows are ordered by (draw, id) inside their class. The draw is cut into
-    ``buckets`` equal ranges; counts per (class, bucket) give each bucket's
-    starting rank, and a window ranks rows only within their own bucket, whose
-    expected size is n / buckets.
+    Rows are ordered by (draw, id) inside their class and the first ``take``
+    rows are train. The order is found coarse to fine: at each of ``levels``
+    levels the draw range still in question is cut into ``buckets`` equal
+    ranges, and a count per (class, bucket) over the rows still in question
+    shows which bucket holds the cut. Rows in buckets before it are train,
+    rows after it are test. Only the rows of the last straddling bucket,
+    about ``n / buckets**levels`` per class, are ranked by a window. The count
+    tables hold at most ``buckets`` rows per class, so map-side partial
+    counting stays compact however large the input is.
     """
     keyed = df.withColumn("_u", uniform(seed, id_col, "exact")).withColumn(
-        "_b", F.least((F.col("_u") * buckets).cast("long"), F.lit(buckets - 1))
-    )
-    cls = F.coalesce(F.col(class_col).cast("string"), F.lit("\u0000null"))
-    keyed = keyed.withColumn("_c", cls)
-    counts = keyed.groupBy("_c", "_b").agg(F.count(F.lit(1)).alias("_nb"))
-    running = Window.partitionBy("_c").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = Window.partitionBy("_c")
-    starts = counts.select(
-        "_c", "_b",
-        F.coalesce(F.sum("_nb").over(running), F.lit(0)).alias("_start"),
-        F.floor(F.sum("_nb").over(totals) * F.lit(float(train_perc)) + F.lit(0.5)).alias("_take"),
-    )
-    within = Window.partitionBy("_c", "_b").orderBy("_u", id_col)
-    ranked = keyed.join(starts, ["_c", "_b"]).withColumn("_rank", F.col("_start") + F.row_number().over(within))
-    return ranked.withColumn(
-        "part", F.when(F.col("_rank") <= F.col("_take"), F.lit("train")).otherwise(F.lit("test"))
-    ).drop("_u", "_b", "_c", "_start", "_take", "_rank")
+        "_c", F.coalesce(F.col(class_col).cast("string"), F.lit("\u0000null")))
+
+    def bucket(level: int) -> Column:
+        width = float(buckets) ** level
+        return F.least(F.floor(F.col("_u") * width).cast("long") % F.lit(buckets), F.lit(buckets - 1))
+
+    # cuts: one row per class with the cut bucket of every level so far, the
+    # rank before the current cut bucket (_s) and the class's train count (_take).
+    cuts = None
+    for level in range(1, levels + 1):
+        rows = keyed.select("_c", "_u")
+        if cuts is not None:
+            in_cut = F.lit(True)
+            for j in range(1, level):
+                in_cut = in_cut & (bucket(j) == F.col(f"_cut{j}"))
+            rows = rows.join(cuts, "_c").where(in_cut)
+        counts = rows.groupBy("_c", bucket(level).alias("_b")).agg(
+            F.count(F.lit(1)).alias("_nb"),
+            *([F.first("_s").alias("_s0"), F.first("_take").alias("_take")] if cuts is not None else []))
+        if cuts is None:
+            counts = counts.withColumn("_s0", F.lit(0)).withColumn(
+                "_take", F.floor(F.sum("_nb").over(Window.partitionBy("_c")) * F.lit(float(train_perc)) + 0.5))
+        before = Window.partitionBy("_c").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        found = counts.withColumn("_s", F.col("_s0") + F.coalesce(F.sum("_nb").over(before), F.lit(0))).where(
+            (F.col("_s") < F.col("_take")) & (F.col("_take") <= F.col("_s") + F.col("_nb"))
+        ).select("_c", F.col("_b").alias(f"_cut{level}"), "_s", "_take")
+        cuts = found if cuts is None else cuts.drop("_s", "_take").join(found, "_c")
+
+    assigned = keyed.withColumns({f"_b{j}": bucket(j) for j in range(1, levels + 1)}).join(cuts, "_c", "left")
+    settled = F.when(F.col("_cut1").isNull(), F.lit("test"))
+    for j in range(1, levels + 1):
+        b, cut = F.col(f"_b{j}"), F.col(f"_cut{j}")
+        settled = settled.when(b < cut, F.lit("train")).when(b > cut, F.lit("test"))
+    assigned = assigned.withColumn("part", settled)
+    helpers = ["_u", "_c", "_s", "_take"] + [f"_b{j}" for j in range(1, levels + 1)] + [
+        f"_cut{j}" for j in range(1, levels + 1)]
+    rank = F.col("_s") + F.row_number().over(Window.partitionBy("_c").orderBy("_u", id_col))
+    straddling = assigned.where(F.col("part").isNull()).withColumn(
+        "part", F.when(rank <= F.col("_take"), F.lit("train")).otherwise(F.lit("test")))
+    return assigned.where(F.col("part").isNotNull()).unionByName(straddling).drop(*helpers)
 
 
 def fold_assign(df: DataFrame, num_folds: int = 3, seed: int = 42, id_col: str = "id") -> DataFrame:

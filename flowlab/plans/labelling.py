@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlab.functions.labels import DEFAULT_CLASS_PATTERNS, class_patterns, collapse_label, usable_pattern
@@ -255,9 +255,11 @@ def nb_parameters(spark: SparkSession, table_dir: str, smoothing: float = 1.0) -
         F.count(F.lit(1)).alias("n_c"),
         *[F.sum(F.col("features")[j]).alias(f"s{j}") for j in range(d)],
     )
-    totals = per_class.agg(F.sum("n_c").alias("n"), F.count(F.lit(1)).alias("k"))
+    # Class count and total row count over the per-class table (one row per class).
+    everything = Window.partitionBy(F.lit(0))
     s_c = sum((F.col(f"s{j}") for j in range(d)), F.lit(0.0))
-    per_class = per_class.crossJoin(F.broadcast(totals)).withColumn("s_c", s_c)
+    per_class = per_class.withColumns({
+        "n": F.sum("n_c").over(everything), "k": F.count(F.lit(1)).over(everything), "s_c": s_c})
     pi = F.log(F.col("n_c") + smoothing) - F.log(F.col("n") + F.col("k") * smoothing)
     slots = F.array(*[F.struct(F.lit(j).alias("j"), F.col(f"s{j}").alias("s_cj")) for j in range(d)])
     return per_class.select("labelIndex", pi.alias("pi"), "s_c", F.inline(slots)).select(

@@ -82,6 +82,18 @@ def test_permutation_keeps_label_multiset(planted):
     assert a == b
 
 
+def test_permutation_over_many_buckets_keeps_rows_and_labels(spark):
+    rows = [(i, float(i % 3), str(i % 3)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, labelIndex double, labelName string")
+    out = L.permute_labels(df, seed=5, rows_per_bucket=100)
+    got = out.collect()
+    assert sorted(r["id"] for r in got) == list(range(3000))
+    assert sorted(r["labelIndex"] for r in got) == sorted(r[1] for r in rows)
+    assert all(r["labelName"] == str(int(r["labelIndex"])) for r in got)
+    moved = sum(1 for r in got if r["labelIndex"] != float(r["id"] % 3))
+    assert moved > 1500
+
+
 def test_nominal_slots_with_many_categories_train(spark):
     # 39 categories (more than the default 32 bins); even categories are class 1.
     # With two classes, categories are ordered by their class-1 share, so one

@@ -41,6 +41,24 @@ def test_exact_split_counts_and_determinism(spark):
     assert out.count() == df.count()
 
 
+def test_exact_split_matches_ranking_whole_classes(spark):
+    from pyspark.sql import Window
+
+    from flowlab.operators.split import uniform
+
+    rows = [(i, ["a", "b", None, "c"][i % 4] if i % 7 else "a") for i in range(2500)] + [(5000, "one"), (5001, None)]
+    df = spark.createDataFrame(rows, "id long, labelName string")
+    cls = F.coalesce(F.col("labelName"), F.lit("<null>"))
+    w = Window.partitionBy(cls).orderBy(uniform(4, "id", "exact"), "id")
+    brute = df.withColumn("_r", F.row_number().over(w)).withColumn("_n", F.count("*").over(Window.partitionBy(cls)))
+    brute = brute.select("id", F.when(F.col("_r") <= F.floor(F.col("_n") * 0.7 + 0.5), "train")
+                         .otherwise("test").alias("part"))
+    want = {r["id"]: r["part"] for r in brute.collect()}
+    for buckets, levels in [(4, 1), (8, 2), (16, 3), (4096, 2)]:
+        got = {r["id"]: r["part"] for r in exact_split(df, 4, 0.7, buckets=buckets, levels=levels).collect()}
+        assert got == want, (buckets, levels)
+
+
 def test_random_split_is_complete_and_disjoint(spark):
     df = _frame(spark)
     out = random_split(df, 5)
