@@ -12,8 +12,7 @@ from flowlab.sources.flows import NETFLOW_SCHEMA, distinct_records, preview, sel
 from flowlab.sources.ingest import (
     NUMERIC_FIELDS,
     TYPED_FLOW_COLUMNS,
-    typed_flows,
-    validation_failures,
+    ingest,
     write_ingest,
 )
 
@@ -161,7 +160,7 @@ def to_numeric(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def validate_flows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every failing (record, field) with the raw text."""
-    return validation_failures(distinct_records(common.tables(spark, table_dir).netflows))
+    return ingest(common.tables(spark, table_dir).netflows)[1]
 
 
 def ingest_flows(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -174,7 +173,7 @@ def ingest_flows(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def typed_flow_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The typed flow table computed without writing (same rows as ingest)."""
-    return typed_flows(distinct_records(common.tables(spark, table_dir).netflows))
+    return ingest(common.tables(spark, table_dir).netflows)[0]
 
 
 def class_balance_by_capture(spark: SparkSession, table_dir: str) -> DataFrame:
