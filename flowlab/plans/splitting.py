@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlab.operators.split import exact_split, fold_assign, hash_split, random_split, stratified_split
 from flowlab.plans import common
 from flowlab.plans.labelling import labelled_rows
+from flowlab.workspace import ensure_checkpoint_dir
 
 
 def _ids(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -27,8 +28,15 @@ def split_stratified(spark: SparkSession, table_dir: str, seed: int = common.DEF
 
 def split_exact(spark: SparkSession, table_dir: str, seed: int = common.DEFAULT_SEED,
                 train_perc: float = 0.8) -> DataFrame:
-    """id, labelName, part: exactly floor(0.8 n + 0.5) train rows per class."""
-    return exact_split(_ids(spark, table_dir), seed, train_perc)
+    """id, labelName, part: exactly floor(0.8 n + 0.5) train rows per class.
+
+    The exact split reads its input four times (two counting passes, then the
+    settled and the straddling rows), so the (id, labelName) pairs are
+    checkpointed to the shared folder once instead of recomputing the
+    labelled set each time.
+    """
+    ensure_checkpoint_dir(spark)
+    return exact_split(_ids(spark, table_dir).checkpoint(), seed, train_perc)
 
 
 def split_random(spark: SparkSession, table_dir: str, seed: int = common.DEFAULT_SEED,
