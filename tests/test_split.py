@@ -72,3 +72,16 @@ def test_folds(spark):
     assert set(counts) == {0, 1, 2}
     for c in counts.values():
         assert abs(c - n / 3) <= 4 * math.sqrt(2 * n / 9) + 1
+
+
+def test_split_exact_job_over_tables(spark, small_dir):
+    from flowlab.plans.labelling import labelled_rows
+    from flowlab.plans.splitting import split_exact
+
+    out = split_exact(spark, small_dir)
+    ids = labelled_rows(spark, small_dir).select("id", "labelName")
+    assert out.count() == ids.count() == out.select("id").distinct().count()
+    per = out.groupBy("labelName").agg(F.count("*").alias("n"),
+                                      F.sum(F.when(F.col("part") == "train", 1).otherwise(0)).alias("t")).collect()
+    for r in per:
+        assert r["t"] == math.floor(0.8 * r["n"] + 0.5)
