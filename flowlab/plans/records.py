@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlab.functions.labels import collapse_label
 from flowlab.functions.numeric import is_bad_number, number_or_zero
 from flowlab.operators.joins import broadcast_if_small
 from flowlab.plans import common
@@ -110,6 +111,18 @@ FROM captures k LEFT JOIN r ON r.capture_id = k.capture_id
 GROUP BY k.capture_id
 """
 
+HOST_ACTIVITY_SQL = f"""
+WITH r AS (SELECT DISTINCT flow_id, capture_id, SrcAddr, DstAddr, {_SQL_LABEL} AS labelName FROM netflows),
+a AS (SELECT capture_id, SrcAddr AS src_addr, count(*) AS flows,
+             count(*) FILTER (WHERE labelName = 'bot') AS bot_flows, count(DISTINCT DstAddr) AS peers
+      FROM r GROUP BY capture_id, SrcAddr),
+l AS (SELECT DISTINCT capture_id, unnest(infected_hosts) AS h FROM captures)
+SELECT a.capture_id, a.src_addr, CAST(a.flows AS BIGINT) AS flows, CAST(a.bot_flows AS BIGINT) AS bot_flows,
+       CAST(a.bot_flows AS DOUBLE) / a.flows AS bot_share, CAST(a.peers AS BIGINT) AS peers,
+       l.h IS NOT NULL AS listed
+FROM a LEFT JOIN l ON l.capture_id = a.capture_id AND l.h = a.src_addr
+"""
+
 
 def scan_flows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Raw flow records with the declared all-text schema, copies included."""
@@ -176,6 +189,31 @@ def typed_flow_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return ingest(common.tables(spark, table_dir).netflows)[0]
 
 
+def host_activity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per capture and source host: flows, bot flows, bot share, distinct peers, listed as infected.
+
+    Hosts with a high bot share that the capture does not list are candidate
+    infected hosts. One host may send a large share of all flows; its counts
+    are partial sums per task, and its distinct peers are counted after a
+    first aggregation on (host, peer), so no task holds all of its flows.
+    """
+    flows = common.tables(spark, table_dir).netflows.select("flow_id", "capture_id", "SrcAddr", "DstAddr", "Label")
+    recs = flows.dropDuplicates(["flow_id"]).select(
+        "capture_id", F.col("SrcAddr").alias("src_addr"), "DstAddr", collapse_label("Label").alias("labelName"))
+    is_bot = F.coalesce(F.col("labelName") == "bot", F.lit(False))
+    per_host = recs.groupBy("capture_id", "src_addr").agg(
+        F.count(F.lit(1)).alias("flows"),
+        F.sum(F.when(is_bot, 1).otherwise(0)).cast("long").alias("bot_flows"),
+        F.countDistinct("DstAddr").alias("peers"),
+    )
+    listed = common.tables(spark, table_dir).captures.select(
+        "capture_id", F.explode("infected_hosts").alias("src_addr")).distinct().withColumn("listed", F.lit(True))
+    return per_host.join(broadcast_if_small(listed), ["capture_id", "src_addr"], "left").select(
+        "capture_id", "src_addr", "flows", "bot_flows", (F.col("bot_flows") / F.col("flows")).alias("bot_share"),
+        "peers", F.coalesce(F.col("listed"), F.lit(False)).alias("listed"),
+    )
+
+
 def class_balance_by_capture(spark: SparkSession, table_dir: str) -> DataFrame:
     """Records per capture and class, with the class share of the capture."""
     counts = common.records(spark, table_dir).groupBy("capture_id", "labelName").agg(

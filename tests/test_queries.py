@@ -19,6 +19,7 @@ CASES = [
     (records.ingest_flows, records.INGEST_FLOWS_SQL),
     (records.class_balance_by_capture, records.CLASS_BALANCE_BY_CAPTURE_SQL),
     (records.infected_host_check, records.INFECTED_HOST_CHECK_SQL),
+    (records.host_activity, records.HOST_ACTIVITY_SQL),
     (labelling.label_collapse, labelling.LABEL_COLLAPSE_SQL),
     (labelling.label_collapse_patterns, labelling.LABEL_COLLAPSE_PATTERNS_SQL),
     (labelling.label_passthrough, labelling.LABEL_PASSTHROUGH_SQL),
@@ -74,7 +75,8 @@ def test_odd_tables(spark):
         pytest.skip("no odd tables")
     for job, sql in [(labelling.labelled_set, labelling.LABELLED_SET_SQL),
                      (scoring.metrics_long, scoring.METRICS_LONG_SQL),
-                     (records.check_unique_id, records.CHECK_UNIQUE_ID_SQL)]:
+                     (records.check_unique_id, records.CHECK_UNIQUE_ID_SQL),
+                     (records.host_activity, records.HOST_ACTIVITY_SQL)]:
         assert_same_rows(job(spark, odd), odd, sql)
 
 
