@@ -6,7 +6,9 @@ decimal with optional sign, fraction and exponent, or one of nan / inf /
 infinity in any case (optionally signed). Anything else (blanks only, hex such
 as ``0x1F``, ``n/a``) is *bad*. All checks are regular expressions and casts,
 so they stay inside whole-stage code generation; ``try_cast`` keeps ANSI mode
-from failing a job on a malformed value.
+from failing a job on a malformed value. The number check is one anchored
+pattern that allows the outer blanks itself, so each field costs one regex
+match per check rather than a blank-stripping replace and two matches.
 """
 
 from __future__ import annotations
@@ -14,11 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal number: optional sign, digits with optional fraction (or a bare
-# fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Special floating-point words, any case, optionally signed.
-SPECIAL_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
+# Number text as delivered, between optional outer blanks: either a decimal
+# (optional sign, digits with optional fraction or a bare fraction, optional
+# exponent) or an optionally signed nan / inf / infinity in any case.
+NUMBER_TEXT_PATTERN = (
+    r"^\s*(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+    r"|(?i:[+-]?(?:nan|inf|infinity)))\s*$"
+)
 # Flow start as the collector writes it: YYYY/MM/DD HH:MM:SS with an optional
 # fraction of a second.
 START_TIME_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
@@ -41,8 +45,7 @@ def is_missing_text(c) -> Column:
 
 def is_number_text(c) -> Column:
     """Text that parses as a number after trimming (never null)."""
-    t = strip_blanks(c)
-    return F.coalesce(t.rlike(DECIMAL_PATTERN) | t.rlike(SPECIAL_PATTERN), F.lit(False))
+    return F.coalesce(_col(c).rlike(NUMBER_TEXT_PATTERN), F.lit(False))
 
 
 def is_bad_number(c) -> Column:

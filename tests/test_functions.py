@@ -36,6 +36,12 @@ NUMBER_CASES = [
     ("1d", None, True),
     ("1.2.3", None, True),
     ("e5", None, True),
+    ("\t-1.5e3\n", -1500.0, False),
+    (" INF ", float("inf"), False),
+    ("5 x", None, True),
+    ("x 5", None, True),
+    ("1 2", None, True),
+    ("\n", None, True),
 ]
 
 
