@@ -60,12 +60,15 @@ def scored_set(spark: SparkSession, table_dir: str) -> DataFrame:
     """Stored predictions with their truth: one row per run and scored flow.
 
     Copies of a (run, flow) score count once; flows missing from the flow
-    table, or without a class, are left out. Scores are hash-partitioned on
-    flow_id once: removing copies and joining with the truth (also keyed by
-    flow id) both reuse that partitioning.
+    table, or without a class, are left out. Copies are dropped by an
+    aggregation that combines them inside each map task before its shuffle,
+    so a (run, flow) pair delivered very many times sends at most one row per
+    task, never all of its copies to one task. The join with the truth then
+    shuffles the deduplicated scores on the flow id; a flow has at most one
+    row per run there.
     """
     scores = tables(spark, table_dir).flow_scores.select("run_id", "method", "flow_id", "prediction")
-    scores = scores.repartition("flow_id").dropDuplicates(["run_id", "flow_id"])
+    scores = scores.dropDuplicates(["run_id", "flow_id"])
     return scores.join(truth(spark, table_dir), scores["flow_id"] == F.col("id")).select(
         "run_id", "method", "flow_id", "prediction", "labelIndex", "labelName", "capture_id"
     )

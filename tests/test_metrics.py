@@ -76,3 +76,28 @@ def test_evaluate_label_equals_recall(spark):
     acc = evaluate_label(pred, "bot").first()["accuracy"]
     recall = [r["recall"] for r in per_label(confusion(pred)).collect() if r["labelIndex"] == 1.0][0]
     assert acc == pytest.approx(recall)
+
+
+def test_scored_set_counts_a_hot_copy_group_once(spark, tmp_path):
+    """One (run, flow) score delivered 500 times over many files counts once."""
+    import datetime
+
+    from flowlab.plans.scoring import confusion_matrix
+    from flowlab.sources.flows import FLOW_SCORES_SCHEMA, NETFLOW_SCHEMA
+
+    t = datetime.datetime(2026, 3, 2, 2, 0, 0)
+    flows = []
+    for i in range(6):
+        label = "flow=From-Botnet-V1" if i % 2 else "flow=Background-Web"
+        flows.append((i, 1, t, "2026/03/02 02:00:00", "1", "tcp", "a", "1", "->", "b", "2", "S", "0", "0",
+                      "1", "1", "1", label))
+    flows += flows[:2]  # repeated deliveries of the flow table too
+    spark.createDataFrame(flows, NETFLOW_SCHEMA).write.parquet(str(tmp_path / "netflows.parquet"))
+    hot = [("r1", "dt", 1, 1.0, t)] * 500  # exact copies of the (r1, flow 1) score below
+    rest = [("r1", "dt", i, float(i % 2), t) for i in range(6)] + [("r2", "rf", i, 1.0, t) for i in range(6)]
+    spark.createDataFrame(hot + rest, FLOW_SCORES_SCHEMA).repartition(12).write.parquet(
+        str(tmp_path / "flow_scores.parquet"))
+    got = {(r["run_id"], r["labelIndex"], r["prediction"]): r["n"]
+           for r in confusion_matrix(spark, str(tmp_path)).collect()}
+    # odd flows are bot (index 1.0), even flows background (0.0, first of the tied classes by name)
+    assert got == {("r1", 0.0, 0.0): 3, ("r1", 1.0, 1.0): 3, ("r2", 0.0, 1.0): 3, ("r2", 1.0, 1.0): 3}
