@@ -18,6 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlab.operators.joins import broadcast_if_small
+from flowlab.workspace import ensure_checkpoint_dir
+
 _MANTISSA = (1 << 53) - 1
 
 
@@ -57,8 +60,12 @@ def exact_split(df: DataFrame, seed: int = 42, train_perc: float = 0.8, class_co
     rows after it are test. Only the rows of the last straddling bucket,
     about ``n / buckets**levels`` per class, are ranked by a window. The count
     tables hold at most ``buckets`` rows per class, so map-side partial
-    counting stays compact however large the input is.
+    counting stays compact however large the input is. The cut table (one row
+    per class) is checkpointed at each level and broadcast after a row-count
+    check, so joining every row to it never shuffles the rows by class, where
+    one class could fill a task.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     keyed = df.withColumn("_u", uniform(seed, id_col, "exact")).withColumn(
         "_c", F.coalesce(F.col(class_col).cast("string"), F.lit("\u0000null")))
 
@@ -87,6 +94,7 @@ def exact_split(df: DataFrame, seed: int = 42, train_perc: float = 0.8, class_co
             (F.col("_s") < F.col("_take")) & (F.col("_take") <= F.col("_s") + F.col("_nb"))
         ).select("_c", F.col("_b").alias(f"_cut{level}"), "_s", "_take")
         cuts = found if cuts is None else cuts.drop("_s", "_take").join(found, "_c")
+        cuts = broadcast_if_small(cuts.checkpoint())
 
     assigned = keyed.withColumns({f"_b{j}": bucket(j) for j in range(1, levels + 1)}).join(cuts, "_c", "left")
     settled = F.when(F.col("_cut1").isNull(), F.lit("test"))
