@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from flowlab.functions.labels import collapse_label
 from flowlab.operators.features import fit_feature_model, labelled_records
+from flowlab.operators.joins import broadcast_if_small
 from flowlab.sources.flows import FlowTables
-from flowlab.workspace import dataset_root
+from flowlab.workspace import dataset_root, ensure_checkpoint_dir
 
 DEFAULT_SEED = 42
 
@@ -49,10 +50,22 @@ def feature_model(spark: SparkSession, table_dir: str) -> PipelineModel:
     return fit_feature_model(records(spark, table_dir))
 
 
+def label_dictionary_to_join(spark: SparkSession, table_dir: str) -> DataFrame:
+    """(labelName, labelIndex), ready to be joined to records by class.
+
+    One class can hold most records, so records must never be shuffled by
+    their class. The dictionary (one row per class) is checkpointed and
+    broadcast after a row-count check instead.
+    """
+    ensure_checkpoint_dir(spark)
+    dictionary = label_dictionary(spark, table_dir).select("labelName", "labelIndex").checkpoint()
+    return broadcast_if_small(dictionary)
+
+
 def truth(spark: SparkSession, table_dir: str) -> DataFrame:
     """(id, labelName, labelIndex, capture_id) for every record with a non-null class."""
     return class_names(spark, table_dir).where(F.col("labelName").isNotNull()).join(
-        label_dictionary(spark, table_dir).select("labelName", "labelIndex"), "labelName"
+        label_dictionary_to_join(spark, table_dir), "labelName"
     ).select("id", "labelName", "labelIndex", "capture_id")
 
 

@@ -164,8 +164,7 @@ def index_label(spark: SparkSession, table_dir: str) -> DataFrame:
 def index_label_strict(spark: SparkSession, table_dir: str) -> DataFrame:
     """id, labelName, indexedLabel; evaluation fails if any class is null (error mode)."""
     recs = common.records(spark, table_dir)
-    dictionary = common.label_dictionary(spark, table_dir).select(
-        "labelName", F.col("labelIndex").alias("indexedLabel"))
+    dictionary = common.label_dictionary_to_join(spark, table_dir).withColumnRenamed("labelIndex", "indexedLabel")
     checked = recs.select("id", F.coalesce(strict_index(LABEL_COLUMN).cast("string"), F.col(LABEL_COLUMN)).alias(
         LABEL_COLUMN))
     return checked.join(dictionary, LABEL_COLUMN, "left").select("id", LABEL_COLUMN, "indexedLabel")
