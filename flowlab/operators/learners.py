@@ -51,12 +51,14 @@ def random_forest(seed: int | None = 7, **params) -> RandomForestClassifier:
     return RandomForestClassifier(featuresCol=VECTOR, labelCol=LABEL, **{**FOREST_DEFAULTS, **extra, **params})
 
 
-def naive_bayes_ovr(parallelism: int = 1, **params) -> OneVsRest:
+def naive_bayes_ovr(parallelism: int = 4, **params) -> OneVsRest:
+    """One binary model per class, fitted up to ``parallelism`` at a time (same models as one by one)."""
     nb = NaiveBayes(featuresCol=VECTOR, labelCol=LABEL, **{**NAIVE_BAYES_DEFAULTS, **params})
     return OneVsRest(classifier=nb, featuresCol=VECTOR, labelCol=LABEL, parallelism=parallelism)
 
 
-def logistic_ovr(parallelism: int = 1, **params) -> OneVsRest:
+def logistic_ovr(parallelism: int = 4, **params) -> OneVsRest:
+    """One binary model per class, fitted up to ``parallelism`` at a time (same models as one by one)."""
     lr = LogisticRegression(featuresCol=VECTOR, labelCol=LABEL, **{**LOGISTIC_DEFAULTS, **params})
     return OneVsRest(classifier=lr, featuresCol=VECTOR, labelCol=LABEL, parallelism=parallelism)
 
