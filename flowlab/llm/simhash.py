@@ -165,3 +165,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     groups = rooted.join(named, "root").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                         shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: that with the smallest id.
+
+    Of rows that share this id one stays. Rows with a null id always stay.
+    """
+    groups = near_duplicates(docs, id_column, text_column, shingle_words, max_bits)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
+    kept = docs.join(first, docs[id_column] == first["_first"], "left_semi").dropDuplicates([id_column])
+    return kept.unionByName(docs.where(F.col(id_column).isNull()))
