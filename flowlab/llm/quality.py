@@ -108,8 +108,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
         return pa.array([passages(t) for t in as_strings(texts)], pa.list_(pa.list_(pa.float64())))
 
     rows = learning_rows(docs, labels, label, None, most, id_column, text_column)
-    sample = rows.select(encode("text").alias("bag"), "label").toPandas()
-    bags, y = [np.stack(b) for b in sample["bag"]], sample["label"].to_numpy(float)
+    sample = rows.select(encode("text").alias("bag"), "label").toArrow()
+    bags, y = [np.array(b) for b in sample["bag"].to_pylist()], sample["label"].to_numpy().astype(float)
     if not len(y) or y.min() == y.max():
         zero = np.zeros(1)
         lean = np.array(3.0 if not len(y) or y[0] else -3.0)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -25,26 +28,35 @@ def words_of(text: str) -> set[str]:
 
 
 def word_features(word: str) -> list[int]:
-    """Hashes of the whole word and of its beginnings."""
+    """Hashes of the whole word and of its beginnings, the last two bits zero."""
     parts = [word + " ", *(word[:k] for k in STEMS if len(word) >= k)]
-    return [xxh64_intdigest(p) >> 1 for p in parts]
+    return [xxh64_intdigest(p) >> 3 << 2 for p in parts]
+
+
+def with_levels(features: Iterable[int]) -> list[int]:
+    """Each feature once for every word of a text that has it, up to four; the last two bits count them."""
+    return sorted(f | level for f, n in Counter(features).items() for level in range(min(n, 4)))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logistic model over the presence of word features."""
+    """Logistic model over how many words of a text have each word feature."""
 
     weights: dict[int, float]
     bias: float
 
+    @cached_property
+    def features(self) -> frozenset[int]:
+        return frozenset(f & ~3 for f in self.weights)
+
     def score(self, text: str, known: dict[str, tuple[int, ...]]) -> float:
         """Probability that ``text`` is toxic; ``known`` keeps the features of words seen before."""
         words = words_of(text)
         for w in words:
             if w not in known:
-                known[w] = tuple(f for f in word_features(w) if f in self.weights)
-        found = set(chain.from_iterable(map(known.__getitem__, words)))
-        return float(sigmoid(np.float64(self.bias + sum(self.weights[f] for f in sorted(found)))))
+                known[w] = tuple(f for f in word_features(w) if f in self.features)
+        found = with_levels(chain.from_iterable(map(known.__getitem__, words)))
+        return float(sigmoid(np.float64(self.bias + sum(self.weights.get(f, 0.0) for f in found))))
 
 
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 250,
@@ -88,7 +100,7 @@ def _select(positive: list[np.ndarray], unlabelled: list[np.ndarray], most: int)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                 label: str = "toxic", most_positive: int = 3000, most_unlabelled: int = 6000,
+                 label: str = "toxic", most_positive: int = 2000, most_unlabelled: int = 4000,
                  most_features: int = 1000) -> ToxicityModel:
     """Learn from at most so many confirmed toxic texts and so many others, whose labels are never used.
 
@@ -100,12 +112,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
     @F.arrow_udf("array<long>")
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted({f for w in words_of(t) for f in word_features(w)}) for t in as_strings(texts)],
+        return pa.array([with_levels(f for w in words_of(t) for f in word_features(w)) for t in as_strings(texts)],
                         pa.list_(pa.int64()))
 
     def sample(value: int | None, most: int) -> list[np.ndarray]:
         rows = learning_rows(docs, labels, label, value, most, id_column, text_column)
-        return [np.asarray(x, np.int64) for x in rows.select(features("text").alias("f")).toPandas()["f"]]
+        found = rows.select(features("text").alias("f")).toArrow()["f"].combine_chunks()
+        return np.split(found.values.to_numpy(), found.offsets.to_numpy()[1:-1]) if len(found) else []
 
     positive = sample(1, most_positive)
     unlabelled = sample(None, most_unlabelled) if positive else []
