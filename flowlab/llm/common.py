@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlab.workspace import ensure_checkpoint_dir
+from flowlab.workspace import ensure_checkpoint_dir, shared_root
 
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
@@ -19,6 +21,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``saved``, as a compressed table: for rows that are many beside the input."""
+    place = f"{shared_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(place)
+    return df.sparkSession.read.parquet(place)
+
+
 def held_out(doc_id: Column, folds: int = 5) -> Column:
     """True for the fold that no classifier learns from (a null id is never held out)."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == 0, F.lit(False))

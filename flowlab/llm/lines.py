@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from flowlab.llm.common import as_strings, saved
+from flowlab.llm.common import as_strings, stored
 
 _UNIT = re.compile(r"[^.!?\n]+[.!?]*\s*|[.!?\n]+\s*")
 _BASE = 0x9E3779B97F4A7C15
@@ -68,17 +68,24 @@ def windows(text: str, window_words: int = 50, gram_words: int = 12) -> tuple[np
 
 
 def fingerprint_column(text: Column, window_words: int = 50) -> Column:
-    """array<struct<mark, windows: array<struct<window, line>>>>: each selected fingerprint with its windows."""
+    """array<struct<mark, line, windows>>: each selected fingerprint once, with all windows in a row that select it.
 
-    @F.arrow_udf("array<struct<mark:long,window:long,line:int>>")
+    ``line`` is where the first of these windows starts; each next one starts a line later.
+    """
+    @F.arrow_udf("array<struct<mark:long,line:int,windows:array<long>>>")
     def marks(texts: pa.Array) -> pa.Array:
         found = [windows(t, window_words) for t in as_strings(texts)]
         offsets = np.cumsum([0, *(len(x[2]) for x in found)])
         mark, window, line = (np.concatenate([x[k] for x in found]) for k in range(3))
+        new = np.ones(len(mark) + 1, bool)
+        new[1:-1] = (mark[1:] != mark[:-1]) | (np.diff(line) != 1)
+        new[offsets] = True
+        heads = np.flatnonzero(new)
+        of_mark = pa.ListArray.from_arrays(pa.array(heads, pa.int32()), pa.array(window.view(np.int64)))
         rows = pa.StructArray.from_arrays(
-            [pa.array(mark.view(np.int64)), pa.array(window.view(np.int64)), pa.array(line.astype(np.int32))],
-            ["mark", "window", "line"])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows)
+            [pa.array(mark[heads[:-1]].view(np.int64)), pa.array(line[heads[:-1]].astype(np.int32)), of_mark],
+            ["mark", "line", "windows"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(heads, offsets), pa.int32()), rows)
 
     return marks(text)
 
@@ -97,17 +104,25 @@ def cut_runs(text: str, starts: list[int], window_words: int) -> str:
 def repeated_windows(docs: DataFrame, id_column: str, text_column: str, window_words: int = 50) -> DataFrame:
     """(doc_id, line) of every window whose text stands earlier, by doc_id and line.
 
-    First the fingerprints are counted, which combines in each map task; windows
-    go on only where their fingerprint repeats. Matches are extended line by
-    line in both directions, as each fingerprint brings all windows around it.
+    First the positions of each fingerprint are joined: only where it stands
+    twice do its windows go on. Then matches are extended in both directions:
+    each fingerprint brings the windows on either side of it, and of these the
+    ones that stand twice are repeats. Both lists of what repeats are stored
+    before the join that uses them, so that Spark can split a join on a passage
+    that very many documents share.
     """
-    marks = saved(docs.select(F.col(id_column).alias("doc_id"), F.explode(
+    marks = stored(docs.select(F.col(id_column).alias("doc_id"), F.explode(
         fingerprint_column(F.col(text_column), window_words)).alias("x")).select("doc_id", "x.*"))
     place = F.struct("doc_id", "line")
-    common = marks.groupBy("mark").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("mark")
-    near = marks.join(common, "mark", "left_semi")
-    first = near.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    return near.join(first.select("window", "first"), "window").where(place != F.col("first")).select("doc_id", "line")
+    loops = F.size(F.array_distinct("windows")) < F.size("windows")  # text that repeats right behind itself
+    common = stored(marks.groupBy("mark").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.max(loops).alias("loops"))
+                    .where("a != b or loops").select("mark"))
+    near = marks.join(common, "mark", "left_semi").select(
+        "doc_id", F.col("line").alias("start"), F.posexplode("windows").alias("k", "window")).select(
+        "doc_id", "window", (F.col("start") + F.col("k")).alias("line"))
+    first = stored(near.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                   .where("first != last").select("window", "first"))
+    return near.join(first, "window").where(place != F.col("first")).select("doc_id", "line")
 
 
 def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -27,9 +27,27 @@ def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
-def _encode(path: str, parts: list[str]) -> list[bytes]:
-    found = _tokenizer(path).encode_batch_fast(parts, add_special_tokens=False)
-    return [np.array(x.ids, "<u4").tobytes() for x in found]
+@cache
+def _ends_word(path: str) -> np.ndarray:
+    """For each token id, whether the token ends a word."""
+    names = _tokenizer(path).get_vocab()
+    out = np.zeros(max(names.values()) + 1, bool)
+    out[[k for name, k in names.items() if name.endswith("</w>")]] = True
+    return out
+
+
+def _encode(path: str, parts: list[str]) -> dict[str, bytes]:
+    """Ids of each distinct part; parts of letters only are encoded as one text and cut where words end."""
+    letters, found = [p for p in parts if p.isalpha()], {}
+    ids = np.array(_tokenizer(path).encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
+    ends = np.flatnonzero(_ends_word(path)[ids]) + 1
+    if len(ends) == len(letters):  # else some letter became several words
+        data, at = ids.tobytes(), [0, *(ends * 4).tolist()]
+        found = {p: data[a:b] for p, a, b in zip(letters, at, at[1:])}
+    rest = [p for p in parts if p not in found]
+    for p, x in zip(rest, _tokenizer(path).encode_batch_fast(rest, add_special_tokens=False)):
+        found[p] = np.array(x.ids, "<u4").tobytes()
+    return found
 
 
 def token_ids(texts: list[str], path: str, known: dict[str, bytes]) -> list[bytes]:
@@ -49,7 +67,7 @@ def token_ids(texts: list[str], path: str, known: dict[str, bytes]) -> list[byte
             stem = w.rstrip(_MARKS)
             parts[w] = (stem, w[len(stem):]) if stem.isalpha() and len(stem) < len(w) else (w, "")
         missing = list({p for x in parts.values() for p in x if p and p not in known})
-        known.update(zip(missing, _encode(path, missing)))
+        known.update(_encode(path, missing))
         known[""] = b""
         known.update((w, known[a] + known[b]) for w, (a, b) in parts.items() if b)
     return [b"".join(map(known.__getitem__, words)) for words in split]
@@ -125,7 +143,7 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int,
 
 
 def pack(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text",
-         capacity: int = 2048, end_id: int = 0, rows_per_rank: int = 100_000) -> DataFrame:
+         capacity: int = 2048, end_id: int = 0, rows_per_rank: int = 1000) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, sequence_id, offset): where each piece of text goes.
 
     A document is its token ids and ``end_id``; only longer ones than
@@ -143,8 +161,10 @@ def pack(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_c
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
         return pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")})
-    parts = 1 + max(counts.values()) // rows_per_rank
-    pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))
+    # One row for each size, as many as the capacity at most.
+    parts = F.broadcast(docs.sparkSession.createDataFrame(
+        [(size, 1 + n // rows_per_rank) for size, n in counts.items()], "length long, parts long"))
+    pieces = pieces.join(parts, "length").withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.col("parts"))).drop("parts")
     sizes = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
