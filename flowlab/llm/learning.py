@@ -22,8 +22,8 @@ def learning_rows(docs: DataFrame, labels: DataFrame, label: str, value: int | N
     rows = rows.where(F.col("_id").isNotNull() & ~held_out(F.col("_id")))
     rows = rows.where(F.col("label").isNotNull() if value is None else F.col("label") == value)
     chosen = F.broadcast(rows.orderBy(F.xxhash64("_id"), "_id").limit(most))
-    return docs.where(F.col(text_column).isNotNull()).join(chosen, docs[id_column] == chosen["_id"]).select(
-        F.col(text_column).alias("text"), "label")
+    texts = docs.select(F.col(id_column).alias("_doc"), F.col(text_column).alias("text")).where("text is not null")
+    return texts.join(chosen, F.col("_doc") == F.col("_id")).select("text", "label")
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
