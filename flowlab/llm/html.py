@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from flowlab.llm.common import as_strings
+from flowlab.llm.common import as_strings, stored
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
@@ -161,7 +161,8 @@ def main_text(pages: DataFrame, html_column: str = "html", url_column: str = "ur
     def extract(html: pa.Array, templates: pa.Array) -> pa.Array:
         return pa.array([Page(h).text(set(t or ())) for h, t in zip(as_strings(html), templates.to_pylist())], pa.string())
 
-    known = site_templates(pages, html_column, url_column, **template).toDF("_host", "_template")
+    # Stored first, so that Spark can split the join where one host has very many pages.
+    known = stored(site_templates(pages, html_column, url_column, **template).toDF("_host", "_template"))
     joined = pages.join(known, host_of(F.col(url_column)) == F.col("_host"), "left")
     out = joined.withColumn("text", extract(F.col(html_column), F.col("_template"))).drop("_host", "_template")
     return out.withColumn("n_chars", F.length("text").cast("long"))
