@@ -11,6 +11,7 @@ from flowlab.operators.joins import broadcast_if_small
 from flowlab.operators.votes import majority_vote, referee_join as line_up, referee_vote as vote_three, votes_long
 from flowlab.plans import common
 from flowlab.plans.labelling import _SQL_LABEL, _sql_dict
+from flowlab.workspace import ensure_checkpoint_dir
 
 # ---- reference SQL (DuckDB dialect) -------------------------------------------------
 
@@ -273,10 +274,11 @@ def compare_runs(spark: SparkSession, table_dir: str) -> DataFrame:
     return ledger_ops.compare_latest(common.tables(spark, table_dir).run_metrics)
 
 
-def _ledger(spark: SparkSession, table_dir: str, name: str) -> ledger_ops.LedgerTable:
+def _merged_ledger(spark: SparkSession, table_dir: str, name: str, update: DataFrame) -> DataFrame:
+    """The current results ledger merged with ``update``, written as a table of its own."""
     table = ledger_ops.LedgerTable(spark, common.workspace(spark, table_dir, "ledgers", name))
-    table.seed(common.tables(spark, table_dir).run_metrics)
-    return table
+    table.rebuild(ledger_ops.merge(common.tables(spark, table_dir).run_metrics, update))
+    return table.read()
 
 
 def ledger_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -289,15 +291,12 @@ def ledger_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
         runs.select("run_id", "started_at", "method").distinct().select(
             "run_id", "started_at", "method", F.lit("general").alias("scope"), F.lit("general").alias("label"),
             F.lit("Support").alias("metric"), F.lit(1.0).alias("value")))
-    table = _ledger(spark, table_dir, "upsert")
-    table.merge(update)
-    return table.read()
+    return _merged_ledger(spark, table_dir, "upsert", update)
 
 
 def run_metrics_from_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """Recompute every stored run's metrics and put them in the ledger; return the ledger."""
     long = M.metrics_long(confusion_matrix(spark, table_dir), _label_names(spark, table_dir))
     new_rows = long.join(_run_methods(spark, table_dir), "run_id").select(*ledger_ops.LEDGER_COLUMNS)
-    table = _ledger(spark, table_dir, "from_scores")
-    table.merge(new_rows)
-    return table.read()
+    ensure_checkpoint_dir(spark)
+    return _merged_ledger(spark, table_dir, "from_scores", new_rows.checkpoint())

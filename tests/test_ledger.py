@@ -58,8 +58,7 @@ def test_merge_replaces_key_rows(spark):
 
 def test_table_merge_is_idempotent_and_keeps_ids_as_text(spark, tmp_path):
     table = LedgerTable(spark, str(tmp_path / "ledger"))
-    table.seed(_ledger(spark))
-    table.seed(_ledger(spark).limit(1))  # existing table is left as it is
+    table.put_runs(_ledger(spark))
     upd = spark.createDataFrame([("00000061", T, "dt", "label", "bot", "Recall", 0.1)], SCHEMA)
     table.merge(upd)
     first = _bag(table.read())
@@ -69,3 +68,15 @@ def test_table_merge_is_idempotent_and_keeps_ids_as_text(spark, tmp_path):
     assert len(first) == 9 - 2 + 1
     assert {r[0] for r in first} == {"00000061", "r2", "r3"}
     assert tuple(table.read().columns) == LEDGER_COLUMNS
+
+
+def test_source_ledger_is_taken_in_again_when_it_changes(spark, tmp_path):
+    table = LedgerTable(spark, str(tmp_path / "ledger"))
+    (tmp_path / "ledger").mkdir()  # what a first write that broke off leaves
+    own = spark.createDataFrame([("own", T, "dt", "label", "bot", "Recall", 0.3)], SCHEMA)
+    table.put_runs(_ledger(spark).where("run_id = 'r2'"))
+    table.put_runs(own)
+    table.put_runs(_ledger(spark))
+    assert _bag(table.read()) == _bag(_ledger(spark).unionByName(own))
+    table.rebuild(own)
+    assert _bag(table.read()) == _bag(own)

@@ -55,7 +55,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, mid_dir, job, sql):
-    assert_same_rows(job(spark, mid_dir), mid_dir, sql) > 0
+    assert assert_same_rows(job(spark, mid_dir), mid_dir, sql) > 0
 
 
 def test_ledger_jobs_are_idempotent(spark, mid_dir):
