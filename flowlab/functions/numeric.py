@@ -2,8 +2,8 @@
 
 Measured fields arrive as text. A field is *missing* when it is null or the
 empty string; it is a *number* when, after trimming outer blanks, it is a
-decimal with optional sign, fraction and exponent, or one of nan / inf /
-infinity in any case (optionally signed). Anything else (blanks only, hex such
+decimal with optional sign, fraction and exponent, or nan, or an optionally
+signed inf / infinity, in any case. Anything else (blanks only, hex such
 as ``0x1F``, ``n/a``) is *bad*. All checks are regular expressions and casts,
 so they stay inside whole-stage code generation; ``try_cast`` keeps ANSI mode
 from failing a job on a malformed value. The number check is one anchored
@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 # Number text as delivered, between optional outer blanks: either a decimal
 # (optional sign, digits with optional fraction or a bare fraction, optional
-# exponent) or an optionally signed nan / inf / infinity in any case.
+# exponent), nan, or an optionally signed inf / infinity, in any case.
 NUMBER_TEXT_PATTERN = (
     r"^\s*(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    r"|(?i:[+-]?(?:nan|inf|infinity)))\s*$"
+    r"|(?i:nan|[+-]?(?:inf|infinity)))\s*\z"
 )
 # Flow start as the collector writes it: YYYY/MM/DD HH:MM:SS with an optional
 # fraction of a second.
-START_TIME_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+START_TIME_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def _col(c) -> Column:

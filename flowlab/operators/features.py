@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param.shared import HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -123,15 +123,26 @@ def vector_index(labelled: DataFrame, max_categories: int = 10) -> DataFrame:
     Uses Spark ML's VectorIndexer: each partition keeps at most
     ``max_categories + 1`` distinct values per slot, so fitting is bounded in
     memory whatever the row count. 0.0 gets category 0; other values follow in
-    ascending order.
+    ascending order, NaN last. -0.0 counts as 0.0, and NaN as one value: slots
+    are recoded by SQL equality, in which NaN equals NaN.
     """
-    vectors = with_vector(labelled)
+    plain = labelled.withColumn("features", F.transform("features", lambda x: x + F.lit(0.0)))
+    vectors = with_vector(plain)
     model = VectorIndexer(inputCol="vector", outputCol="indexed", maxCategories=max_categories,
                           handleInvalid="keep").fit(vectors)
-    categorical = sorted(int(k) for k in model.categoryMaps.keys())
-    return model.transform(vectors).select(
+    found = {int(slot): list(values) for slot, values in dict(model.categoryMaps).items()}
+    categorical = sorted(found)
+
+    def recoded(slot: int) -> Column:
+        value = F.col("features")[slot]
+        if slot not in found:
+            return value
+        order = sorted(found[slot], key=lambda v: (v != v, v != 0, v))
+        return (F.array_position(F.array(*[F.lit(float(v)) for v in order]), value) - 1).cast("double")
+
+    return plain.select(
         "id",
-        vector_to_array("indexed").alias("features"),
+        F.array(*[recoded(slot) for slot in range(model.numFeatures)]).alias("features"),
         F.array(*[F.lit(i) for i in categorical]).cast("array<int>").alias("categorical"),
     )
 

@@ -13,6 +13,7 @@ from flowlab.functions.numeric import (
     parse_number,
     parse_start_time,
 )
+from flowlab.operators.features import vector_index
 
 NUMBER_CASES = [
     # text, value (None = null), bad?
@@ -122,3 +123,20 @@ def test_collapse_stays_in_codegen(spark):
     df = spark.createDataFrame([(1, "flow=Bot")], "i int, t string").select(collapse_label(F.col("t")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_signed_nan_and_trailing_newline_are_bad(spark):
+    texts = ["nan", "NaN", "-nan", "+nan", "-inf", " 1.5 ", "1.5\n", "x"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r[0]: r[1] for r in df.select("t", is_bad_number("t")).collect()}
+    assert [t for t in texts if got[t]] == ["-nan", "+nan", "x"]
+    times = spark.createDataFrame([("2026/03/02 02:00:00",), ("2026/03/02 02:00:00\n",)], "t string")
+    assert [r[0] for r in times.select(is_valid_start_time("t")).collect()] == [True, False]
+
+
+def test_vector_index_treats_zeros_and_nans_as_one_value(spark):
+    nan = float("nan")
+    rows = [(1, [0.0, 0.0, 1.0]), (2, [-0.0, 5.0, 2.0]), (3, [5.0, nan, 3.0]), (4, [-2.0, nan, 4.0])]
+    out = vector_index(spark.createDataFrame(rows, "id long, features array<double>"), max_categories=3).collect()
+    assert {r["id"]: r["features"] for r in out} == {1: [0, 0, 1], 2: [0, 1, 2], 3: [2, 2, 3], 4: [1, 2, 4]}
+    assert out[0]["categorical"] == [0, 1]
