@@ -37,10 +37,6 @@ def confusion(pred: DataFrame, keys: Sequence[str] = ("run_id",), label_col: str
     )
 
 
-def _safe_div(num, den):
-    return F.when(den == 0, F.lit(None).cast("double")).otherwise(num.cast("double") / den.cast("double"))
-
-
 def per_label(conf: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
     """(keys..., labelIndex, actual, N, tp, precision, recall, f1, false_positive, true_positive).
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlab.functions.labels import collapse_label
-from flowlab.operators.features import fit_feature_model, labelled_records
+from flowlab.operators.features import labelled_records
 from flowlab.operators.joins import broadcast_if_small
 from flowlab.sources.flows import FlowTables
 from flowlab.workspace import dataset_root, ensure_checkpoint_dir
@@ -45,11 +44,6 @@ def label_dictionary(spark: SparkSession, table_dir: str) -> DataFrame:
     return counts.select((F.row_number().over(order) - 1).cast("double").alias("labelIndex"), "labelName", "n")
 
 
-def feature_model(spark: SparkSession, table_dir: str) -> PipelineModel:
-    """Label and discrete dictionaries fitted on every record."""
-    return fit_feature_model(records(spark, table_dir))
-
-
 def label_dictionary_to_join(spark: SparkSession, table_dir: str) -> DataFrame:
     """(labelName, labelIndex), ready to be joined to records by class.
 

@@ -141,13 +141,13 @@ def label_collapse_patterns(spark: SparkSession, table_dir: str, bot: str = "Fro
 
 def label_passthrough(spark: SparkSession, table_dir: str) -> DataFrame:
     """Raw label texts that match no class pattern, with their record counts."""
-    recs = distinct_records(common.tables(spark, table_dir).netflows).select("flow_id", "Label")
+    flows = common.tables(spark, table_dir).netflows.select("flow_id", "Label")
     matched = None
     for _, pattern in DEFAULT_CLASS_PATTERNS:
         if usable_pattern(pattern):
             cond = F.col("Label").rlike(f"(?:{pattern})")
             matched = cond if matched is None else (matched | cond)
-    passing = recs.where(F.col("Label").isNotNull() & ~matched)
+    passing = distinct_records(flows.where(F.col("Label").isNotNull() & ~matched))
     return passing.groupBy(F.col("Label").alias("label")).agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -185,12 +185,12 @@ def string_index(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def invalid_skip(spark: SparkSession, table_dir: str) -> DataFrame:
     """Records the skip mode removes, with the null columns that remove them."""
-    recs = common.records(spark, table_dir)
     names = [F.when(F.col(c).isNull(), F.lit(c)) for c in INDEXED_COLUMNS]
-    any_null = F.lit(False)
-    for c in INDEXED_COLUMNS:
+    any_null = F.col("Label").isNull()  # only a null label has no class name
+    for c in DISCRETE_FEATURES:
         any_null = any_null | F.col(c).isNull()
-    return recs.where(any_null).select("id", F.concat_ws(",", *names).alias("missing"))
+    recs = labelled_records(common.tables(spark, table_dir).netflows.where(any_null))
+    return recs.select("id", F.concat_ws(",", *names).alias("missing"))
 
 
 def invalid_keep(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -231,7 +231,8 @@ def features_from_saved(spark: SparkSession, table_dir: str, fit_captures=(11, 1
     """Fit on earlier captures, save, load back, apply to every record."""
     recs = common.records(spark, table_dir)
     path = common.workspace(spark, table_dir, "models", "features_early_captures")
-    fit_feature_model(recs.where(F.col("capture_id").isin(list(fit_captures)))).write().overwrite().save(path)
+    early = common.tables(spark, table_dir).netflows.where(F.col("capture_id").isin(list(fit_captures)))
+    fit_feature_model(labelled_records(early)).write().overwrite().save(path)
     loaded = PipelineModel.load(path)
     return build_labelled_set(recs, loaded)
 

@@ -155,9 +155,10 @@ def check_unique_id(spark: SparkSession, table_dir: str) -> DataFrame:
 def id_fanout(spark: SparkSession, table_dir: str) -> DataFrame:
     """Repeated StartTime texts and the rows a three-way join on them would yield."""
     recs = distinct_records(common.tables(spark, table_dir).netflows).select("flow_id", "StartTime")
+    wide = F.col("n").cast("decimal(12,0)")  # its cube fits decimal(38,0), where a bigint overflows from n = 2,097,152
     counts = recs.where(F.col("StartTime").isNotNull()).groupBy("StartTime").agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") > 1).select(
-        F.col("StartTime").alias("id"), "n", (F.col("n") * F.col("n") * F.col("n")).alias("join_rows")
+        F.col("StartTime").alias("id"), "n", (wide * wide * wide).alias("join_rows")
     )
 
 
@@ -184,11 +185,6 @@ def ingest_flows(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(typed_path).select(*TYPED_FLOW_COLUMNS)
 
 
-def typed_flow_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The typed flow table computed without writing (same rows as ingest)."""
-    return ingest(common.tables(spark, table_dir).netflows)[0]
-
-
 def host_activity(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per capture and source host: flows, bot flows, bot share, distinct peers, listed as infected.
 

@@ -28,9 +28,9 @@ from flowlab.operators.features import (
     fit_feature_model,
     non_negative_features,
 )
-from flowlab.operators.indexing import model_dictionary_sizes
+from flowlab.operators.indexing import LABEL_COLUMN, indexers, model_dictionary_sizes
 from flowlab.operators.split import fold_assign, stratified_split
-from flowlab.operators.tuning import best_index, cross_validate as run_cv, grid_table, param_grid
+from flowlab.operators.tuning import best_index, cross_validate as run_cv, grid_settings, param_grid
 from flowlab.operators.votes import majority_of_three
 from flowlab.plans import common
 from flowlab.sources.flows import DEFAULT_FEATURES, DISCRETE_FEATURES
@@ -159,7 +159,7 @@ def train_mlp(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def train_dt_nominal(spark: SparkSession, table_dir: str, permute: bool = False,
                      seed: int = common.DEFAULT_SEED) -> DataFrame:
-    """Decision tree with Proto, Dir and State declared as unordered categories."""
+    """Decision tree with Proto, Dir and State declared as unordered categories; saved as ``train_dt_nominal``."""
     data = StudyData(spark, table_dir, seed)
     sizes = model_dictionary_sizes(data.model)
     nominal = {1 + i: sizes[f] for i, f in enumerate(DISCRETE_FEATURES)}
@@ -167,6 +167,9 @@ def train_dt_nominal(spark: SparkSession, table_dir: str, permute: bool = False,
     train = L.permute_labels(data.train) if permute else data.train
     train = L.to_vectors(train.drop(L.VECTOR), nominal)
     model = L.fit(L.decision_tree(maxBins=max_bins), train)
+    if not permute:
+        data.model.write().overwrite().save(_model_path(spark, table_dir, "train_dt_nominal", "features"))
+        model.write().overwrite().save(_model_path(spark, table_dir, "train_dt_nominal", "classifier"))
     return L.predict(model, L.to_vectors(data.test.drop(L.VECTOR), nominal))
 
 
@@ -215,7 +218,8 @@ def model_roundtrip(spark: SparkSession, table_dir: str, seed: int = common.DEFA
 def chained_model(spark: SparkSession, table_dir: str, seed: int = common.DEFAULT_SEED) -> DataFrame:
     """Label indexer, discrete indexers, feature assembly and tree fitted as one pipeline."""
     recs = common.records(spark, table_dir).select("id", "labelName", *DEFAULT_FEATURES)
-    split = stratified_split(recs, seed)
+    ensure_checkpoint_dir(spark)
+    split = stratified_split(recs, seed).checkpoint()
     stages = [
         StringIndexer(inputCol="labelName", outputCol="labelIndex", handleInvalid="skip",
                       stringOrderType="frequencyDesc"),
@@ -297,14 +301,36 @@ def tune_mlp(spark: SparkSession, table_dir: str, seed: int = common.DEFAULT_SEE
                  lambda v: f"maxIter={v['maxIter']},tol={_fmt(v['tol'])}", seed)
 
 
+def tuning_grids(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every setting of every tuning run's grid, and how many runs tried it; written as a table."""
+    settings_path = common.workspace(spark, table_dir, "grids", "settings")
+    grid_settings(common.tables(spark, table_dir).tuning_steps).write.mode("overwrite").parquet(settings_path)
+    settings = spark.read.parquet(settings_path)
+    runs = settings.groupBy("method", "setting").agg(F.count(F.lit(1)).alias("runs"))
+    path = common.workspace(spark, table_dir, "grids", "compared")
+    settings.join(runs, ["method", "setting"]).select("tuning_id", "method", "setting", "runs").write.mode(
+        "overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---- whole studies -----------------------------------------------------------------
 
 def study_ledger(spark: SparkSession, table_dir: str) -> ledger_ops.LedgerTable:
     table = ledger_ops.LedgerTable(spark, common.workspace(spark, table_dir, "ledgers", "studies"))
-    table.seed(common.tables(spark, table_dir).run_metrics)
+    table.put_runs(common.tables(spark, table_dir).run_metrics)
     return table
 
 
+def _label_names(spark: SparkSession, features: PipelineModel) -> DataFrame:
+    """(labelIndex, labelName) of a fitted feature model."""
+    return spark.createDataFrame([(float(k), name) for k, name in enumerate(_dictionaries(features)[LABEL_COLUMN])],
+                                 "labelIndex double, labelName string")
+
+
+def _dictionaries(features: PipelineModel) -> dict[str, list[str]]:
+    return {stage.getInputCol(): list(stage.labels) for stage in indexers(features)}
+
+
 def _new_run_id(method: str) -> str:
     return f"{method}-{uuid.uuid4().hex[:12]}"
 
@@ -337,7 +363,7 @@ def run_study(spark: SparkSession, table_dir: str, method: str, seed: int = comm
     pred_path = common.workspace(spark, table_dir, "predictions", run_id)
     L.predict(model, data.test).write.mode("overwrite").parquet(pred_path)
     pred = spark.read.parquet(pred_path)
-    return record_run(spark, table_dir, pred, method, run_id, common.label_dictionary(spark, table_dir))
+    return record_run(spark, table_dir, pred, method, run_id, _label_names(spark, data.model))
 
 
 def study_dt(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -356,24 +382,31 @@ def study_nb(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def study_ensemble(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Score every record with the three stored study models, vote, evaluate, record."""
-    recs = common.records(spark, table_dir)
-    scored = []
+    """Score every record with the three stored study models, vote, evaluate, record.
+
+    One feature model serves all three classifiers, which then score the same
+    rows in turn. A study that isn't stored yet is run first; one fitted with
+    other dictionaries numbers the classes differently, which is an error. Only records that all three
+    accept are voted on: naive Bayes takes no negative values.
+    """
+    models = {}
     for method in ("dt", "rf", "nb_ovr"):
-        name = f"study_{method}"
-        fpath = _model_path(spark, table_dir, name, "features")
-        cpath = _model_path(spark, table_dir, name, "classifier")
-        if not (path_exists(spark, fpath) and path_exists(spark, cpath)):
+        paths = [_model_path(spark, table_dir, f"study_{method}", part) for part in ("features", "classifier")]
+        if not all(path_exists(spark, p) for p in paths):
             run_study(spark, table_dir, method).count()
-        features, classifier = PipelineModel.load(fpath), PipelineModel.load(cpath)
-        pred = score_with(features, classifier, recs, non_negative=(method == "nb_ovr"))
-        scored.append(pred.select("id", "labelIndex", "labelName", F.col("prediction").alias(f"p_{method}")))
-    dt, rf, nb = scored
-    joined = dt.join(rf.select("id", "p_rf"), "id").join(nb.select("id", "p_nb_ovr"), "id")
-    voted = joined.select(majority_of_three("p_dt", "p_rf", "p_nb_ovr").alias("prediction"), "id", "labelIndex",
-                          "labelName")
+        models[method] = [PipelineModel.load(p) for p in paths]
+    features = models["dt"][0]
+    other = [m for m, (own, _) in models.items() if _dictionaries(own) != _dictionaries(features)]
+    if other:
+        raise ValueError(f"studies {other} were fitted on other data than study dt: run them again")
+    rows = build_labelled_set(common.records(spark, table_dir), features)
+    rows = L.to_vectors(rows.where(finite_features() & non_negative_features()))
+    for method, (_, classifier) in models.items():
+        scored = L.transform(classifier, rows)
+        rows = scored.select("id", "labelIndex", "labelName", L.VECTOR, *[c for c in rows.columns if c[:2] == "p_"],
+                             F.col("prediction").cast("double").alias(f"p_{method}"))
+    voted = rows.select(majority_of_three("p_dt", "p_rf", "p_nb_ovr").alias("prediction"), "id", "labelIndex", "labelName")
     run_id = _new_run_id("referee")
     path = common.workspace(spark, table_dir, "predictions", run_id)
     voted.write.mode("overwrite").parquet(path)
-    return record_run(spark, table_dir, spark.read.parquet(path), "referee", run_id,
-                      common.label_dictionary(spark, table_dir))
+    return record_run(spark, table_dir, spark.read.parquet(path), "referee", run_id, _label_names(spark, features))

@@ -58,6 +58,15 @@ RUN_METRICS_SCHEMA = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+TUNING_STEPS_SCHEMA = T.StructType([
+    T.StructField("tuning_id", T.LongType()),
+    T.StructField("step", T.LongType()),
+    T.StructField("method", T.StringType()),
+    T.StructField("call", T.StringType()),
+    T.StructField("param", T.StringType()),
+    T.StructField("param_values", T.ArrayType(T.StringType())),
+])
+
 # The nine default study features, in vector order, and the discrete ones.
 DEFAULT_FEATURES = ("Dur", "Proto", "Dir", "State", "sTos", "dTos", "TotPkts", "TotBytes", "SrcBytes")
 DISCRETE_FEATURES = ("Proto", "Dir", "State")
@@ -71,6 +80,24 @@ def read_flows(spark: SparkSession, path: str, fmt: str = "parquet", header: boo
     return reader.format(fmt).load(path)
 
 
+def read_collector_csv(spark: SparkSession, path: str, keys: Sequence[str] = FLOW_TEXT_FIELDS,
+                       header: bool = True) -> DataFrame:
+    """Load a collector's plain export, which has no record number: ``id`` and the text fields.
+
+    The id is a hash of the columns in ``keys``, so a record keeps it on every
+    run, wherever its line stands. Lines equal in the keys are one record (the
+    smallest of them, should other columns differ). Empty fields are null; other
+    text is kept as exported. Quoted fields may hold line breaks, so one file is
+    read by one task: export large deliveries as many files.
+    """
+    text = T.StructType([T.StructField(name, T.StringType()) for name in FLOW_TEXT_FIELDS])
+    lines = (spark.read.schema(text).option("header", header).option("multiLine", True).option("escape", '"')
+             .option("mode", "FAILFAST").csv(path))
+    fields = lines.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in FLOW_TEXT_FIELDS])
+    named = fields.select(F.sha2(F.to_json(F.struct(*keys)), 256).alias("id"), F.struct(*FLOW_TEXT_FIELDS).alias("r"))
+    return named.groupBy("id").agg(F.min("r").alias("r")).select("id", "r.*")
+
+
 class FlowTables:
     """The study's tables in one folder (``<root>/<name>.parquet``)."""
 
@@ -79,6 +106,7 @@ class FlowTables:
         "captures": CAPTURES_SCHEMA,
         "flow_scores": FLOW_SCORES_SCHEMA,
         "run_metrics": RUN_METRICS_SCHEMA,
+        "tuning_steps": TUNING_STEPS_SCHEMA,
     }
 
     def __init__(self, spark: SparkSession, root: str):
@@ -107,6 +135,10 @@ class FlowTables:
     def flow_scores(self) -> DataFrame:
         return self.table("flow_scores")
 
+    @property
+    def tuning_steps(self) -> DataFrame:
+        return self.table("tuning_steps")
+
     @property
     def run_metrics(self) -> DataFrame:
         return self.table("run_metrics")
@@ -120,11 +152,11 @@ def distinct_records(flows: DataFrame, key: str = "flow_id") -> DataFrame:
 def preview(flows: DataFrame, n: int = 10, key: str = "flow_id") -> DataFrame:
     """The ``n`` records with the smallest key, in key order, raw columns.
 
-    Copies are dropped first (partial aggregation per partition, then one
-    shuffle on the key); the final ``orderBy().limit()`` is planned as a
-    bounded top-k, so no full sort happens.
+    The keys are found first, from the key column alone; only the records that
+    hold one of these ``n`` keys are read in full.
     """
-    return distinct_records(flows, key).orderBy(key).limit(n)
+    keys = flows.select(key).distinct().orderBy(key).limit(n)
+    return distinct_records(flows.join(F.broadcast(keys), key, "left_semi"), key).orderBy(key)
 
 
 def select_features(flows: DataFrame, features: Sequence[str] = DEFAULT_FEATURES,

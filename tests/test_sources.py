@@ -5,7 +5,8 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from flowlab.sources.flows import FLOW_TEXT_FIELDS, NETFLOW_SCHEMA, preview, read_flows
+from flowlab.operators.features import build_labelled_set, fit_feature_model, labelled_records
+from flowlab.sources.flows import FLOW_TEXT_FIELDS, NETFLOW_SCHEMA, preview, read_collector_csv, read_flows
 
 T0 = datetime.datetime(2026, 3, 2, 2, 0, 0, 188327)
 
@@ -49,3 +50,28 @@ def test_csv_rejects_malformed_rows(spark, tmp_path):
     path.write_text("not-a-number,11,2026-03-02T02:00:00," + ",".join(["x"] * len(FLOW_TEXT_FIELDS)) + "\n")
     with pytest.raises(Exception):
         read_flows(spark, str(path), fmt="csv", header=False).select(F.col("flow_id")).collect()
+
+
+@pytest.mark.parametrize("header", [True, False])
+def test_collector_export_gets_stable_ids(spark, tmp_path, header):
+    # Made-up export: fifteen columns, no record number, one line twice.
+    line = "2026/03/02 02:00:00,4.34,tcp,10.0.0.1,232,  ->,198.18.0.2,3389,SR_SA,0,,2,2974,2974,"
+    lines = [line + "flow=From-Botnet", line + '"flow=Normal, ""quoted""\nnext"', line, line + "flow=From-Botnet"]
+    head = [",".join(FLOW_TEXT_FIELDS)] if header else []
+    for name, part in (("a", lines), ("b", lines[::-1])):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "x.csv").write_text("\n".join(head + part) + "\n")
+    a, b = ({r["id"]: r for r in read_collector_csv(spark, str(tmp_path / n), header=header).collect()} for n in "ab")
+    assert a == b and len(a) == 3
+    assert {r["Label"] for r in a.values()} == {"flow=From-Botnet", 'flow=Normal, "quoted"\nnext', None}
+    assert {(r["Dir"], r["dTos"]) for r in a.values()} == {("  ->", None)}
+    assert read_collector_csv(spark, str(tmp_path / "a"), keys=["SrcAddr"], header=header).count() == 1
+
+
+def test_collector_export_leads_to_a_labelled_set(spark, tmp_path):
+    line = "2026/03/02 02:00:00,{k},tcp,10.0.0.1,232,->,198.18.0.2,3389,SR_SA,0,0,2,2974,2974,flow=Normal-x"
+    (tmp_path / "x.csv").write_text("\n".join(line.format(k=k) for k in range(5)) + "\n")
+    flows = read_collector_csv(spark, str(tmp_path / "x.csv"), header=False).withColumnRenamed("id", "flow_id")
+    records = labelled_records(flows)
+    rows = build_labelled_set(records, fit_feature_model(records)).collect()
+    assert sorted(r["features"][0] for r in rows) == [0, 1, 2, 3, 4] and {r["labelName"] for r in rows} == {"normal"}
