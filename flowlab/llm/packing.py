@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from flowlab.llm.common import as_strings, saved
 
-CACHED_WORDS = 600_000  # per Python worker; beyond it the cache starts anew
+CACHED_WORDS = 900_000  # per Python worker; beyond it the cache starts anew
 _words: dict[tuple[str, str], bytes] = {}
 _MARKS = punctuation.replace("'", "")
 
@@ -58,16 +58,12 @@ def token_ids(texts: list[str], path: str, known: dict[str, bytes]) -> list[byte
     New words are looked up without their trailing punctuation marks first.
     """
     split = [t.replace("\n", " ").split(" ") for t in texts]
-    for words in split:
-        new = [w for w in set(words) if w not in known]
-        if not new:
-            continue
-        parts = {}
-        for w in new:
-            stem = w.rstrip(_MARKS)
-            parts[w] = (stem, w[len(stem):]) if stem.isalpha() and len(stem) < len(w) else (w, "")
-        missing = list({p for x in parts.values() for p in x if p and p not in known})
-        known.update(_encode(path, missing))
+    parts = {}
+    for w in set().union(*split).difference(known):
+        stem = w.rstrip(_MARKS)
+        parts[w] = (stem, w[len(stem):]) if stem.isalpha() and len(stem) < len(w) else (w, "")
+    if parts:
+        known.update(_encode(path, list({p for x in parts.values() for p in x if p and p not in known})))
         known[""] = b""
         known.update((w, known[a] + known[b]) for w, (a, b) in parts.items() if b)
     return [b"".join(map(known.__getitem__, words)) for words in split]
