@@ -1,17 +1,15 @@
 """Streaming ingest, scoring and class counts of delivered flow records.
 
 Records are read from a landing folder of Parquet (or CSV) files with the
-declared all-text schema. A redelivered record repeats its flow_id; the
-stream drops copies with ``dropDuplicates("flow_id")``, whose state lives in
-the checkpoint, so a copy arriving days later is still recognised. No
-watermark bounds that state: redeliveries have no time limit. For large
-volumes configure the RocksDB state store provider.
-
-Progress (source offsets and state) is kept in the checkpoint folder, so a
-stopped job resumes where it left off. Each micro-batch writes its output to
-a folder named after the batch id with overwrite mode: if a batch is replayed
-after a failure it replaces its own earlier output, so no record is lost or
-written twice.
+declared all-text schema. Each micro-batch is merged into its output table by
+flow id: rows whose id the table already holds are left out, and the rest is
+appended. So a redelivered record is recognised however late it comes, and the
+stream keeps no state of its own that grows with every record seen. Tables are
+partitioned by capture, and a merge reads only the ids of the captures that
+the batch touches.
+
+A batch that is replayed, after a failure or with a new checkpoint folder,
+finds its rows in place: no record is lost or written twice.
 """
 
 from __future__ import annotations
@@ -23,9 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowlab.functions.labels import DEFAULT_CLASS_PATTERNS, collapse_label
 from flowlab.operators import learners as L
-from flowlab.operators.features import build_labelled_set, finite_features
+from flowlab.operators.features import build_labelled_set, finite_features, labelled_records
 from flowlab.sources.flows import NETFLOW_SCHEMA
 from flowlab.sources.ingest import typed_flows, validation_failures
+from flowlab.workspace import path_exists
 
 
 def read_flow_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
@@ -43,8 +42,17 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def _merge_new(rows: DataFrame, path: str, keys: tuple[str, ...], by_capture: bool = True) -> None:
+    """Append the rows whose keys the table at ``path`` lacks."""
+    spark, rows = rows.sparkSession, rows.dropDuplicates(list(keys))
+    if path_exists(spark, path):
+        known = spark.read.schema(rows.schema).parquet(path)
+        if by_capture:  # a handful of sessions at a time
+            touched = [r[0] for r in rows.select("capture_id").distinct().collect()]
+            known = known.where(F.col("capture_id").isin(touched) | F.col("capture_id").isNull())
+        rows = rows.join(known.select(*keys), list(keys), "left_anti").select(rows.columns)
+    writer = rows.write.mode("append")
+    (writer.partitionBy("capture_id") if by_capture else writer).parquet(path)
 
 
 def start_ingest(spark: SparkSession, landing: str, typed_path: str, quarantine_path: str, checkpoint: str,
@@ -55,17 +63,15 @@ def start_ingest(spark: SparkSession, landing: str, typed_path: str, quarantine_
     Each flow_id is written at most once, to the typed table when its fields
     validate or as one quarantine row per failing field otherwise.
     """
-    records = read_flow_stream(spark, landing, max_files_per_trigger=max_files_per_trigger).dropDuplicates(
-        ["flow_id"])
-
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _write_batch(typed_flows(batch), typed_path, batch_id)
-            _write_batch(validation_failures(batch), quarantine_path, batch_id)
+            _merge_new(typed_flows(batch), typed_path, ("flow_id",))
+            _merge_new(validation_failures(batch), quarantine_path, ("flow_id", "column"), by_capture=False)
         finally:
             batch.unpersist()
 
+    records = read_flow_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
@@ -79,16 +85,14 @@ def start_scoring(spark: SparkSession, landing: str, features: PipelineModel, cl
     feature model skips records with null or unseen discrete values and
     records with non-finite features are not scored.
     """
-    records = read_flow_stream(spark, landing, max_files_per_trigger=max_files_per_trigger).dropDuplicates(
-        ["flow_id"])
-    recs = records.select(F.col("flow_id").alias("id"), "*", collapse_label("Label").alias("labelName"))
-    rows = L.to_vectors(build_labelled_set(recs, features).where(finite_features()))
-    scored = L.transform(classifier, rows).select("id", "labelName", F.col("prediction").cast("double"))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, output, batch_id)
+        recs = labelled_records(batch)
+        rows = L.to_vectors(build_labelled_set(recs, features).where(finite_features()))
+        scored = L.transform(classifier, rows).select("id", "labelName", F.col("prediction").cast("double"))
+        _merge_new(scored.join(recs.select("id", "capture_id"), "id"), output, ("id",))
 
-    writer = scored.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    records = read_flow_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
@@ -97,18 +101,22 @@ def start_label_counts(spark: SparkSession, landing: str, output: str, checkpoin
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running record counts per capture and class, copies counted once.
 
-    The aggregation state holds one row per (capture, class), so the complete
-    result is small and every batch rewrites the counts table whole.
+    The class of each record is merged into a table beside ``output``; from it
+    the counts of the captures that a batch touches are made anew.
     """
-    records = read_flow_stream(spark, landing, max_files_per_trigger=max_files_per_trigger).dropDuplicates(
-        ["flow_id"])
-    counts = records.select("capture_id", collapse_label("Label", patterns).alias("labelName")).groupBy(
-        "capture_id", "labelName").agg(F.count(F.lit(1)).alias("n"))
+    seen = output.rstrip("/") + "-records"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
-    writer = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+        classes = batch.select("flow_id", "capture_id", collapse_label("Label", patterns).alias("labelName"))
+        _merge_new(classes, seen, ("flow_id",))
+        touched = [r[0] for r in batch.select("capture_id").distinct().collect()]
+        known = spark.read.schema(classes.schema).parquet(seen)
+        counts = known.where(F.col("capture_id").isin(touched) | F.col("capture_id").isNull()).groupBy(
+            "capture_id", "labelName").agg(F.count(F.lit(1)).alias("n"))
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("capture_id").parquet(output)
+
+    records = read_flow_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 

@@ -5,9 +5,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from flowlab.sources.flows import NETFLOW_SCHEMA
+from flowlab.plans import studies
+from flowlab.sources.flows import NETFLOW_SCHEMA, FlowTables
 from flowlab.sources.ingest import TYPED_FLOW_COLUMNS, ingest
-from flowlab.streaming import start_ingest, start_label_counts
+from flowlab.streaming import start_ingest, start_label_counts, start_scoring
 
 T = datetime.datetime(2026, 3, 2, 2, 0, 0)
 
@@ -46,3 +47,20 @@ def test_ingest_and_counts_survive_restarts(spark, tmp_path):
     c = {(r["capture_id"], r["labelName"]): r["n"] for r in spark.read.parquet(counts).collect()}
     assert c == {(11, "background"): 3, (11, "bot"): 1, (11, None): 1, (11, "normal"): 1}
     assert os.path.isdir(str(tmp_path / "ck_ingest" / "offsets"))
+    # A new checkpoint folder delivers everything again; the tables stay as they are.
+    start_ingest(spark, landing, typed, quarantine, str(tmp_path / "ck_new")).awaitTermination()
+    start_label_counts(spark, landing, counts, str(tmp_path / "ck_new_counts")).awaitTermination()
+    assert sorted(spark.read.parquet(typed).select(*TYPED_FLOW_COLUMNS).collect()) == sorted(want_typed.collect())
+    assert spark.read.parquet(quarantine).count() == 1
+    assert {(r["capture_id"], r["labelName"]): r["n"] for r in spark.read.parquet(counts).collect()} == c
+
+
+def test_streamed_scores_equal_batch_scores(spark, small_dir, tmp_path):
+    features, tree = studies.stored_models(spark, small_dir, "train_dt")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "scores")
+    for part in FlowTables(spark, small_dir).netflows.randomSplit([1.0, 1.0], 3):
+        part.write.mode("append").parquet(landing)
+        start_scoring(spark, landing, features, tree, out, str(tmp_path / "ck")).awaitTermination()
+    got = spark.read.parquet(out).select("id", "labelName", "prediction")
+    want = studies.score_loaded(spark, small_dir).select("id", "labelName", "prediction")
+    assert sorted(got.collect()) == sorted(want.collect())
