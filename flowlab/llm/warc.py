@@ -122,12 +122,15 @@ def _ranges(index: list[tuple[int, int]], gap: int, most: int) -> Iterator[list[
         yield group
 
 
-def read_records(index: DataFrame, folder: str, gap: int = 65_536, most: int = 8_388_608) -> DataFrame:
+def read_records(index: DataFrame, folder: str, gap: int = 65_536, most: int = 8_388_608,
+                 task_bytes: int = 16_777_216) -> DataFrame:
     """The records that ``index`` selects (``RECORD`` has the columns).
 
     Entries are sorted by archive and offset; neighbours at most ``gap`` bytes
-    apart are fetched by one read of up to ``most`` bytes.
+    apart are fetched by one read of up to ``most`` bytes. Tasks are as many as
+    the records' bytes ask for, ``task_bytes`` each, however short the index is.
     """
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // task_bytes
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(folder)
         for b in batches:
@@ -141,8 +144,8 @@ def read_records(index: DataFrame, folder: str, gap: int = 65_536, most: int = 8
                         found = [_parse(gzip.decompress(data[at - start:at - start + size])) for at, size in group]
                         yield _batch(found, b"page_id url record_type refers_to payload_bytes payload_digest payload")
 
-    spread = index.select("path", "offset", "length").repartitionByRange("path", "offset").sortWithinPartitions("path", "offset")
-    return spread.mapInArrow(read, RECORD)
+    spread = index.select("path", "offset", "length").repartitionByRange(tasks, "path", "offset")
+    return spread.sortWithinPartitions("path", "offset").mapInArrow(read, RECORD)
 
 
 def archive_folder(spark) -> str:
