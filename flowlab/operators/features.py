@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from flowlab.functions.labels import DEFAULT_CLASS_PATTERNS, collapse_label
 from flowlab.functions.numeric import is_bad_number, is_missing_text, number_or_zero, parse_number
-from flowlab.operators.indexing import LABEL_COLUMN, fit_indexers, index_column
+from flowlab.operators.indexing import LABEL_COLUMN, apply_keep, fit_indexers, index_column, select_indexers
 from flowlab.sources.flows import DEFAULT_FEATURES, DISCRETE_FEATURES, distinct_records
 
 INDEXED_COLUMNS = (LABEL_COLUMN, *DISCRETE_FEATURES)
@@ -66,12 +66,23 @@ def feature_array(features: Sequence[str] = DEFAULT_FEATURES, discrete: Sequence
 
 
 def build_labelled_set(records: DataFrame, model: PipelineModel, features: Sequence[str] = DEFAULT_FEATURES,
-                       discrete: Sequence[str] = DISCRETE_FEATURES, on_bad: str = "zero") -> DataFrame:
-    """(id, labelIndex, labelName, features) of the records the model keeps."""
-    indexed = model.transform(records)
+                       discrete: Sequence[str] = DISCRETE_FEATURES, on_bad: str = "zero", invalid: str = "skip",
+                       carry: Sequence[str] = ()) -> DataFrame:
+    """(id, labelIndex, labelName, features) of the records the model keeps, and the columns to ``carry`` along.
+
+    ``invalid`` says what becomes of a record whose class or a discrete value is
+    null: 'skip' drops it, 'keep' gives the null an index after all others, and
+    'error' fails the job.
+    """
+    if invalid == "keep":
+        indexed = apply_keep(model, records)
+    elif invalid == "skip":
+        indexed = model.transform(records)
+    else:
+        indexed = select_indexers(model, (LABEL_COLUMN, *discrete), invalid).transform(records)
     return indexed.select(
         "id", F.col("labelIndex").cast("double").alias("labelIndex"), LABEL_COLUMN,
-        feature_array(features, discrete, on_bad).alias("features"),
+        feature_array(features, discrete, on_bad).alias("features"), *carry,
     )
 
 

@@ -130,31 +130,32 @@ def fit(estimator, train: DataFrame) -> PipelineModel:
     return Pipeline(stages=[estimator]).fit(train)
 
 
-def one_vs_rest_by_probability(ovr: OneVsRestModel, rows: DataFrame) -> DataFrame:
-    """Apply a one-vs-rest model, choosing the class with the highest positive probability.
+def likeliest_class(ovr: OneVsRestModel, rows: DataFrame) -> DataFrame:
+    """Apply one-vs-rest naive Bayes, choosing the class with the highest log-likelihood.
 
-    Each binary model's probability of its own class is a comparable
-    confidence; raw scores of generative models (naive Bayes log-likelihoods)
-    are not comparable across models. Ties go to the lowest class index.
+    A class without training rows has a binary model of one side only; it is
+    never predicted. Ties go to the lowest class index.
     """
     out = rows
     scores = []
     for c, binary in enumerate(ovr.models):
+        if binary.pi.size < 2:
+            continue
         m = binary.copy()
         m.setPredictionCol(f"_y{c}").setRawPredictionCol(f"_r{c}").setProbabilityCol(f"_p{c}")
-        out = m.transform(out).withColumn(f"_s{c}", vector_to_array(F.col(f"_p{c}"))[1]).drop(
+        out = m.transform(out).withColumn(f"_s{c}", vector_to_array(F.col(f"_r{c}"))[1]).drop(
             f"_y{c}", f"_r{c}", f"_p{c}")
         scores.append(F.struct(F.col(f"_s{c}").alias("s"), F.lit(-c).alias("neg")))
     best = F.greatest(*scores) if len(scores) > 1 else scores[0]
-    return out.withColumn("prediction", (-best["neg"]).cast("double")).drop(*[f"_s{c}" for c in range(len(scores))])
+    return out.withColumn("prediction", (-best["neg"]).cast("double")).drop(*[f"_s{c}" for c in range(len(ovr.models))])
 
 
 def transform(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Apply a fitted classifier pipeline (probability rule for one-vs-rest naive Bayes)."""
+    """Apply a fitted classifier pipeline."""
     last = model.stages[-1]
     if isinstance(last, OneVsRestModel) and last.models and isinstance(last.models[0], NaiveBayesModel):
         head = PipelineModel(stages=model.stages[:-1]).transform(rows) if len(model.stages) > 1 else rows
-        return one_vs_rest_by_probability(last, head)
+        return likeliest_class(last, head)
     return model.transform(rows)
 
 

@@ -28,11 +28,11 @@ EVALUATOR_METRICS = (("accuracy", "accuracy"), ("f1", "f1"), ("weightedPrecision
 
 
 def confusion(pred: DataFrame, keys: Sequence[str] = ("run_id",), label_col: str = "labelIndex",
-              prediction_col: str = "prediction") -> DataFrame:
-    """(keys..., labelIndex, prediction, n) over rows with a non-null truth."""
+              prediction_col: str = "prediction", named: bool = False) -> DataFrame:
+    """(keys..., labelIndex, prediction, n) over rows with a non-null truth; ``named`` keeps ``labelName`` too."""
     return (
         pred.where(F.col(label_col).isNotNull())
-        .groupBy(*keys, F.col(label_col).alias("labelIndex"), F.col(prediction_col).alias("prediction"))
+        .groupBy(*keys, *(["labelName"] if named else []), F.col(label_col).alias("labelIndex"), F.col(prediction_col).alias("prediction"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
@@ -42,19 +42,22 @@ def per_label(conf: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
 
     One aggregation: every confusion cell adds its count to ``actual`` (and
     ``tp`` when correct) of its true class and to ``predicted`` of its
-    predicted class. N comes from a window over the group's classes.
+    predicted class. N comes from a window over the group's classes. A named
+    confusion table gives named rows.
     """
     keys = list(keys)
     n = F.col("n")
+    named = ["labelName"] if "labelName" in conf.columns else []
     credit = F.array(
         F.struct(F.col("labelIndex").alias("c"), n.alias("a"),
                  F.when(F.col("labelIndex") == F.col("prediction"), n).otherwise(F.lit(0).cast("long")).alias("t"),
-                 F.lit(0).cast("long").alias("p")),
+                 F.lit(0).cast("long").alias("p"), *[F.col(c).alias("name") for c in named]),
         F.struct(F.col("prediction").alias("c"), F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("t"),
-                 n.alias("p")),
+                 n.alias("p"), *[F.lit(None).cast("string").alias("name") for _ in named]),
     )
     stats = conf.select(*keys, F.inline(credit)).groupBy(*keys, F.col("c").alias("labelIndex")).agg(
-        F.sum("a").alias("actual"), F.sum("t").alias("tp"), F.sum("p").alias("predicted"))
+        F.sum("a").alias("actual"), F.sum("t").alias("tp"), F.sum("p").alias("predicted"),
+        *[F.max("name").alias(c) for c in named])
     group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     m = stats.withColumn("N", F.sum("actual").over(group)).where(F.col("actual") > 0)
     precision = F.when(F.col("predicted") == 0, F.lit(0.0)).otherwise(F.col("tp") / F.col("predicted"))
@@ -67,7 +70,7 @@ def per_label(conf: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
         (F.col("predicted") - F.col("tp")) / (F.col("N") - F.col("actual"))
     )
     return m.select(
-        *keys, "labelIndex", "actual", "N", "tp", "precision", "recall", f1.alias("f1"),
+        *keys, "labelIndex", *named, "actual", "N", "tp", "precision", "recall", f1.alias("f1"),
         fpr.alias("false_positive"), F.col("recall").alias("true_positive"),
     )
 
@@ -92,14 +95,15 @@ def general(conf: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
     return general_from_labels(per_label(conf, keys), keys)
 
 
-def metrics_long(conf: DataFrame, label_names: DataFrame, keys: Sequence[str] = ("run_id",)) -> DataFrame:
+def metrics_long(conf: DataFrame, label_names: DataFrame | None = None, keys: Sequence[str] = ("run_id",)) -> DataFrame:
     """(keys..., scope, label, metric, value): per-class and general metrics, long form.
 
-    ``label_names`` maps labelIndex to labelName (one row per index).
+    ``label_names`` maps labelIndex to labelName (one row per index); a named
+    confusion table needs none.
     """
     keys = list(keys)
     stats = per_label(conf, keys)
-    pl = stats.join(label_names.select("labelIndex", "labelName"), "labelIndex", "left")
+    pl = stats if label_names is None else stats.join(label_names.select("labelIndex", "labelName"), "labelIndex", "left")
     label_rows = pl.select(
         *keys, F.lit("label").alias("scope"), F.col("labelName").alias("label"),
         F.inline(F.array(*[F.struct(F.lit(name).alias("metric"), F.col(c).cast("double").alias("value"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -108,6 +110,15 @@ SELECT r.id, dl.idx AS labelIndex, r.labelName, {_SQL_FEATURES} AS features
 FROM r JOIN dl ON r.labelName = dl.v JOIN dp ON r.Proto = dp.v JOIN dd ON r.Dir = dd.v JOIN ds ON r.State = ds.v
 """
 
+LABELLED_SET_OPTIONS_SQL = f"""
+WITH r AS ({_SQL_RECORDS}), {_sql_dict("labelName", "dl")}, {_sql_dict("Proto", "dp")}, {_sql_dict("Dport", "dt")}
+SELECT r.id, coalesce(dl.idx, (SELECT count(*) FROM dl)) AS labelIndex, r.labelName,
+       [coalesce({_sql_value("r.Dur")}, 0.0), coalesce(dp.idx, (SELECT count(*) FROM dp)),
+        coalesce(dt.idx, (SELECT count(*) FROM dt)), coalesce({_sql_value("r.TotPkts")}, 0.0),
+        coalesce({_sql_value("r.SrcBytes")}, 0.0)] AS features
+FROM r LEFT JOIN dl ON r.labelName = dl.v LEFT JOIN dp ON r.Proto = dp.v LEFT JOIN dt ON r.Dport = dt.v
+"""
+
 NB_PARAMETERS_SQL = f"""
 WITH r AS ({_SQL_RECORDS}), {_SQL_DICTS},
 ls AS (SELECT dl.idx AS labelIndex, {_SQL_FEATURES} AS f
@@ -210,6 +221,14 @@ def labelled_set(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def labelled_set_options(spark: SparkSession, table_dir: str,
+                         features: Sequence[str] = ("Dur", "Proto", "Dport", "TotPkts", "SrcBytes"),
+                         discrete: Sequence[str] = ("Proto", "Dport"), invalid: str = "keep") -> DataFrame:
+    """The labelled set of chosen features; by default records with missing values stay (see ``build_labelled_set``)."""
+    recs = common.records(spark, table_dir)
+    return build_labelled_set(recs, fit_feature_model(recs, discrete), features, discrete, invalid=invalid)
+
+
 def labelled_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """The labelled set computed in place (no model or table written)."""
     recs = common.records(spark, table_dir)
@@ -241,10 +260,10 @@ def labelled_set_train_fit(spark: SparkSession, table_dir: str, seed: int = comm
     """Dictionaries fitted on the train part only; test rows with unseen values dropped."""
     recs = common.records(spark, table_dir)
     split = exact_split(labelled_rows(spark, table_dir).select("id", LABEL_COLUMN), seed=seed).select("id", "part")
-    parted = recs.join(split, "id")
+    # Read twice: to fit the dictionaries and to apply them.
+    parted = recs.select("id", LABEL_COLUMN, *DEFAULT_FEATURES).join(split, "id").checkpoint()
     model = fit_feature_model(parted.where(F.col("part") == "train"))
-    built = build_labelled_set(parted, model)
-    return built.join(split, "id").select("id", "part", "labelIndex", LABEL_COLUMN, "features")
+    return build_labelled_set(parted, model, carry=("part",)).select("id", "part", "labelIndex", LABEL_COLUMN, "features")
 
 
 def nb_parameters(spark: SparkSession, table_dir: str, smoothing: float = 1.0) -> DataFrame:

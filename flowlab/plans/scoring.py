@@ -211,14 +211,13 @@ def confusion_matrix(spark: SparkSession, table_dir: str) -> DataFrame:
     return M.confusion(common.scored_set(spark, table_dir))
 
 
-def _label_names(spark: SparkSession, table_dir: str) -> DataFrame:
-    return common.label_dictionary(spark, table_dir).select("labelIndex", "labelName")
+def _named_confusion(spark: SparkSession, table_dir: str, keys=("run_id",)) -> DataFrame:
+    return M.confusion(common.scored_set(spark, table_dir), keys, named=True)
 
 
 def metrics_by_label(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and rates for every stored run."""
-    pl = M.per_label(confusion_matrix(spark, table_dir))
-    return pl.join(_label_names(spark, table_dir), "labelIndex").select(
+    return M.per_label(_named_confusion(spark, table_dir)).select(
         "run_id", "labelIndex", "labelName", "precision", "recall", "f1", "false_positive", "true_positive")
 
 
@@ -234,7 +233,7 @@ def _run_methods(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def metrics_long(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per-class and whole-run metrics of every stored run in ledger long form."""
-    long = M.metrics_long(confusion_matrix(spark, table_dir), _label_names(spark, table_dir))
+    long = M.metrics_long(_named_confusion(spark, table_dir))
     return long.join(_run_methods(spark, table_dir), "run_id").select(
         "run_id", "method", "scope", "label", "metric", "value")
 
@@ -258,7 +257,7 @@ def prediction_count(spark: SparkSession, table_dir: str) -> DataFrame:
 def metrics_by_capture(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per-class and whole-run metrics of every (run, capture)."""
     keys = ("run_id", "capture_id")
-    long = M.metrics_long(M.confusion(common.scored_set(spark, table_dir), keys), _label_names(spark, table_dir), keys)
+    long = M.metrics_long(_named_confusion(spark, table_dir, keys), keys=keys)
     captures = broadcast_if_small(common.tables(spark, table_dir).captures.select("capture_id", "capture_name"))
     return long.join(captures, "capture_id", "left").select(
         "run_id", "capture_id", "capture_name", "scope", "label", "metric", "value")
@@ -296,7 +295,7 @@ def ledger_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def run_metrics_from_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """Recompute every stored run's metrics and put them in the ledger; return the ledger."""
-    long = M.metrics_long(confusion_matrix(spark, table_dir), _label_names(spark, table_dir))
+    long = M.metrics_long(_named_confusion(spark, table_dir))
     new_rows = long.join(_run_methods(spark, table_dir), "run_id").select(*ledger_ops.LEDGER_COLUMNS)
     ensure_checkpoint_dir(spark)
     return _merged_ledger(spark, table_dir, "from_scores", new_rows.checkpoint())

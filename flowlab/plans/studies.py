@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime
 import logging
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer
@@ -53,20 +54,30 @@ PERCEPTRON_GRID = (("maxIter", (5, 100)), ("tol", (1e-6, 1e-4)))
 # ---- data preparation ---------------------------------------------------------------
 
 class StudyData:
-    """Labelled set, feature model and stratified split of one table folder."""
+    """Labelled set, feature model and stratified split of one table folder.
+
+    The caller may choose the features, which of them are discrete, what becomes
+    of records with missing values (``invalid``, see ``build_labelled_set``), the
+    train share, and record columns to ``carry`` along.
+    """
 
     def __init__(self, spark: SparkSession, table_dir: str, seed: int = common.DEFAULT_SEED,
-                 non_negative: bool = False, model: PipelineModel | None = None):
+                 non_negative: bool = False, features: Sequence[str] = DEFAULT_FEATURES,
+                 discrete: Sequence[str] = DISCRETE_FEATURES, invalid: str = "skip", train_perc: float = 0.8,
+                 carry: Sequence[str] = ()):
         self.spark = spark
         self.table_dir = table_dir
+        self.features = tuple(features)
+        self.discrete = tuple(f for f in discrete if f in features)
         recs = common.records(spark, table_dir)
-        self.model = model if model is not None else fit_feature_model(recs)
-        rows = build_labelled_set(recs, self.model).where(finite_features())
+        self.model = fit_feature_model(recs, self.discrete)
+        rows = build_labelled_set(recs, self.model, self.features, self.discrete, invalid=invalid, carry=carry).where(
+            finite_features())
         if non_negative:
             rows = rows.where(non_negative_features())
         ensure_checkpoint_dir(spark)
-        split = L.to_vectors(stratified_split(rows, seed))
-        self.num_classes = model_dictionary_sizes(self.model)["labelName"]
+        split = L.to_vectors(stratified_split(rows, seed, train_perc))
+        self.num_classes = model_dictionary_sizes(self.model)[LABEL_COLUMN] + (invalid == "keep")
         self.split = L.with_label_metadata(split, self.num_classes).checkpoint()
 
     @property
@@ -107,7 +118,7 @@ def estimator_for(method: str, data: StudyData, **params):
     if method == "lr_ovr":
         return L.logistic_ovr(**params)
     if method == "mlp":
-        return L.perceptron(len(DEFAULT_FEATURES), data.train_class_count(), **params)
+        return L.perceptron(len(data.features), data.train_class_count(), **params)
     raise ValueError(f"unknown method {method!r}")
 
 
@@ -116,14 +127,15 @@ def _model_path(spark: SparkSession, table_dir: str, *parts: str) -> str:
 
 
 def train_method(spark: SparkSession, table_dir: str, method: str, save_as: str | None = None,
-                 permute: bool = False, seed: int = common.DEFAULT_SEED, **params) -> DataFrame:
-    """Fit ``method`` on the train part and predict the test part.
+                 permute: bool = False, seed: int = common.DEFAULT_SEED,
+                 options: Mapping[str, object] | None = None, **params) -> DataFrame:
+    """Fit ``method`` on the train part and predict the test part; ``options`` are those of ``StudyData``.
 
     With ``save_as`` the feature model and the classifier are saved under that
     name (overwriting). ``permute`` re-deals training labels at random, a
     no-signal control.
     """
-    data = StudyData(spark, table_dir, seed, non_negative=(method == "nb_ovr"))
+    data = StudyData(spark, table_dir, seed, non_negative=(method == "nb_ovr"), **(options or {}))
     train = L.permute_labels(data.train) if permute else data.train
     model = L.fit(estimator_for(method, data, **params), train)
     if save_as:
@@ -162,7 +174,7 @@ def train_dt_nominal(spark: SparkSession, table_dir: str, permute: bool = False,
     """Decision tree with Proto, Dir and State declared as unordered categories; saved as ``train_dt_nominal``."""
     data = StudyData(spark, table_dir, seed)
     sizes = model_dictionary_sizes(data.model)
-    nominal = {1 + i: sizes[f] for i, f in enumerate(DISCRETE_FEATURES)}
+    nominal = {data.features.index(f): sizes[f] for f in data.discrete}
     max_bins = max(L.TREE_DEFAULTS["maxBins"], *nominal.values())
     train = L.permute_labels(data.train) if permute else data.train
     train = L.to_vectors(train.drop(L.VECTOR), nominal)
@@ -321,9 +333,14 @@ def study_ledger(spark: SparkSession, table_dir: str) -> ledger_ops.LedgerTable:
     return table
 
 
-def _label_names(spark: SparkSession, features: PipelineModel) -> DataFrame:
+def label_names(features: PipelineModel) -> list[str]:
+    """Class names of a fitted feature model, by index."""
+    return _dictionaries(features)[LABEL_COLUMN]
+
+
+def label_table(spark: SparkSession, features: PipelineModel) -> DataFrame:
     """(labelIndex, labelName) of a fitted feature model."""
-    return spark.createDataFrame([(float(k), name) for k, name in enumerate(_dictionaries(features)[LABEL_COLUMN])],
+    return spark.createDataFrame([(float(k), name) for k, name in enumerate(label_names(features))],
                                  "labelIndex double, labelName string")
 
 
@@ -331,7 +348,7 @@ def _dictionaries(features: PipelineModel) -> dict[str, list[str]]:
     return {stage.getInputCol(): list(stage.labels) for stage in indexers(features)}
 
 
-def _new_run_id(method: str) -> str:
+def new_run_id(method: str) -> str:
     return f"{method}-{uuid.uuid4().hex[:12]}"
 
 
@@ -359,11 +376,11 @@ def run_study(spark: SparkSession, table_dir: str, method: str, seed: int = comm
     data.check_classes()
     model = L.fit(estimator_for(method, data), data.train)
     model.write().overwrite().save(_model_path(spark, table_dir, name, "classifier"))
-    run_id = _new_run_id(method)
+    run_id = new_run_id(method)
     pred_path = common.workspace(spark, table_dir, "predictions", run_id)
     L.predict(model, data.test).write.mode("overwrite").parquet(pred_path)
     pred = spark.read.parquet(pred_path)
-    return record_run(spark, table_dir, pred, method, run_id, _label_names(spark, data.model))
+    return record_run(spark, table_dir, pred, method, run_id, label_table(spark, data.model))
 
 
 def study_dt(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -406,7 +423,7 @@ def study_ensemble(spark: SparkSession, table_dir: str) -> DataFrame:
         rows = scored.select("id", "labelIndex", "labelName", L.VECTOR, *[c for c in rows.columns if c[:2] == "p_"],
                              F.col("prediction").cast("double").alias(f"p_{method}"))
     voted = rows.select(majority_of_three("p_dt", "p_rf", "p_nb_ovr").alias("prediction"), "id", "labelIndex", "labelName")
-    run_id = _new_run_id("referee")
+    run_id = new_run_id("referee")
     path = common.workspace(spark, table_dir, "predictions", run_id)
     voted.write.mode("overwrite").parquet(path)
-    return record_run(spark, table_dir, spark.read.parquet(path), "referee", run_id, _label_names(spark, features))
+    return record_run(spark, table_dir, spark.read.parquet(path), "referee", run_id, label_table(spark, features))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from flowlab.plans import labelling, records, scoring
+from flowlab.plans import comparisons, labelling, records, scoring
 from flowlab.streaming.flows import LABEL_COUNTS_SQL
 from tests.compare import assert_same_rows, bag
 
@@ -33,11 +33,14 @@ CASES = [
     (labelling.assemble_sparse_vectors, labelling.ASSEMBLE_SPARSE_SQL),
     (labelling.features_from_saved, labelling.FEATURES_FROM_SAVED_SQL),
     (labelling.vector_index_slots, labelling.VECTOR_INDEX_SQL),
+    (labelling.labelled_set_options, labelling.LABELLED_SET_OPTIONS_SQL),
     (labelling.nb_parameters, labelling.NB_PARAMETERS_SQL),
     (scoring.votes, scoring.VOTES_LONG_SQL),
     (scoring.referee_join, scoring.REFEREE_JOIN_SQL),
     (scoring.referee_vote, scoring.REFEREE_VOTE_SQL),
     (scoring.referee_vote_n, scoring.REFEREE_VOTE_N_SQL),
+    (comparisons.compare_methods_paired, comparisons.COMPARE_METHODS_PAIRED_SQL),
+    (comparisons.host_detection, comparisons.HOST_DETECTION_SQL),
     (scoring.confusion_matrix, scoring.CONFUSION_MATRIX_SQL),
     (scoring.metrics_by_label, scoring.METRICS_BY_LABEL_SQL),
     (scoring.metrics_general, scoring.METRICS_GENERAL_SQL),
@@ -76,7 +79,9 @@ def test_odd_tables(spark):
     for job, sql in [(labelling.labelled_set, labelling.LABELLED_SET_SQL),
                      (scoring.metrics_long, scoring.METRICS_LONG_SQL),
                      (records.check_unique_id, records.CHECK_UNIQUE_ID_SQL),
-                     (records.host_activity, records.HOST_ACTIVITY_SQL)]:
+                     (labelling.labelled_set_options, labelling.LABELLED_SET_OPTIONS_SQL),
+                 (comparisons.host_detection, comparisons.HOST_DETECTION_SQL),
+                 (records.host_activity, records.HOST_ACTIVITY_SQL)]:
         assert_same_rows(job(spark, odd), odd, sql)
 
 
