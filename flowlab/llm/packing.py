@@ -39,7 +39,7 @@ def _ends_word(path: str) -> np.ndarray:
 def _encode(path: str, parts: list[str]) -> dict[str, bytes]:
     """Ids of each distinct part; parts of letters only are encoded as one text and cut where words end."""
     letters, found = [p for p in parts if p.isalpha()], {}
-    ids = np.array(_tokenizer(path).encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
+    ids = np.array(_tokenizer(path).encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
     ends = np.flatnonzero(_ends_word(path)[ids]) + 1
     if len(ends) == len(letters):  # else some letter became several words
         data, at = ids.tobytes(), [0, *(ends * 4).tolist()]
