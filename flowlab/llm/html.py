@@ -47,9 +47,10 @@ class Page:
 
     def __init__(self, html: str) -> None:
         self.blocks: list[tuple[str, bool, bool, tuple[int, ...]]] = []  # text, in article, around it, open boxes
-        self.hashes: list[int | None] = []  # of each box; None in an article
+        self.hashes: list[int | None] = []  # of each box; None in and around an article
         open_tags: list[tuple[str, int, bool, bool]] = []  # tag, box, around, article
         content: list[list[str]] = []  # of each box
+        holds_article: set[int] = set()
         pieces: list[str] = []
         around = article = 0
         at = 0
@@ -69,7 +70,7 @@ class Page:
                 tag, box, off, main = open_tags.pop()
                 around -= off
                 article -= main
-                if box >= 0 and not article:
+                if box >= 0 and not article and box not in holds_article:
                     self.hashes[box] = xxh64_intdigest("\n".join([tag, *content[box]])) >> 1
                 if box >= 0:
                     content[box] = []
@@ -103,6 +104,8 @@ class Page:
                     self.hashes.append(None)
                     content.append([])
                 open_tags.append((tag, box, off, main))
+                if main:
+                    holds_article.update(x[1] for x in open_tags)
                 around += off
                 article += main
         pieces.append(html[at:])
@@ -129,16 +132,18 @@ def site_templates(pages: DataFrame, html_column: str = "html", url_column: str
 
     A box recurs if at least ``min_pages`` pages and a share of ``min_share`` of
     the host's pages hold it. The share bounds the list of even the largest host.
+    Pages with the same text count once, so copies of a page make no template of it.
     """
     def boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = [(host, h) for host, html in zip(b.column(0).to_pylist(), as_strings(b.column(1)))
-                    for h in {0} | {h for h in Page(html).hashes if h}]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()),
-                                              pa.array([r[1] for r in rows], pa.int64())], ["host", "box"])
+            found = [(host, Page(html)) for host, html in zip(b.column(0).to_pylist(), as_strings(b.column(1)))]
+            rows = [(host, xxh64_intdigest(page.text(set())) >> 1, h) for host, page in found
+                    for h in {0} | {h for h in page.hashes if h}]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64()),
+                                              pa.array([r[2] for r in rows], pa.int64())], ["host", "page", "box"])
 
     found = pages.select(host_of(F.col(url_column)).alias("host"), F.col(html_column).alias("html"))
-    counts = found.mapInArrow(boxes, "host string, box long").groupBy("host", "box").agg(F.count(F.lit(1)).alias("n"))
+    counts = found.mapInArrow(boxes, "host string, page long, box long").groupBy("host", "box").agg(F.count_distinct("page").alias("n"))
     # Box 0 stands for the page itself. One row for each box of a host is left here, so no host is large.
     lists = counts.where((F.col("box") == 0) | (F.col("n") >= min_pages)).groupBy("host").agg(
         F.max(F.when(F.col("box") == 0, F.col("n"))).alias("pages"),

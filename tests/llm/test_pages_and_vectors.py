@@ -24,6 +24,14 @@ def test_main_text_without_site_templates(spark):
     assert html.main_text(pages.limit(0)).count() == 0
 
 
+def test_copied_pages_keep_their_text(spark):
+    copies = {"http://a.example/": "<div><div class='x'><article><div><p>One story</p></div></article></div></div>",
+              "http://b.example/": "<div><main><p>One story</p></main></div>", "http://c.example/": "<div><p>One story</p></div>"}
+    rows = [(f"{url}{k}", f"<body><nav>Page {k}</nav>{body}</body>") for url, body in copies.items() for k in range(20)]
+    out = html.main_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert [r["text"] for r in out] == ["One story"] * 60
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a", "<p>é</p>"), (2, "http://b", "<p>é</p>"), (3, None, None), (4, "c\r\nd", ""), (None, "n", "<p>é</p>"),
             (5, "e", "line\r\n\r\nWARC/1.1\r\n"), (6, "f", "x" * 300_000)]
