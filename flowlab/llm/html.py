@@ -47,7 +47,7 @@ class Page:
 
     def __init__(self, html: str) -> None:
         self.blocks: list[tuple[str, bool, bool, tuple[int, ...]]] = []  # text, in article, around it, open boxes
-        self.hashes: list[int | None] = []  # of each box; None in and around an article
+        self.hashes: list[int | None] = []  # of each box with text of its own; None in and around an article
         open_tags: list[tuple[str, int, bool, bool]] = []  # tag, box, around, article
         content: list[list[str]] = []  # of each box
         holds_article: set[int] = set()
@@ -60,7 +60,7 @@ class Page:
             pieces.clear()
             if text:
                 self.blocks.append((text, article > 0, around > 0, tuple(x[1] for x in open_tags if x[1] >= 0)))
-                for _, box, _, _ in open_tags:
+                for _, box, _, _ in () if around else open_tags:
                     if box >= 0:
                         content[box].append(text)
 
@@ -70,7 +70,7 @@ class Page:
                 tag, box, off, main = open_tags.pop()
                 around -= off
                 article -= main
-                if box >= 0 and not article and box not in holds_article:
+                if box >= 0 and content[box] and not article and box not in holds_article:
                     self.hashes[box] = xxh64_intdigest("\n".join([tag, *content[box]])) >> 1
                 if box >= 0:
                     content[box] = []
@@ -112,13 +112,25 @@ class Page:
         flush()
         close(0)
 
-    def text(self, template: set[int]) -> str:
-        """The blocks of the article, or of the page if it has none, without template boxes."""
-        dropped = {k for k, h in enumerate(self.hashes) if h in template}
-        kept = [(text, main) for text, main, around, boxes in self.blocks if not around and dropped.isdisjoint(boxes)]
-        if any(main for _, main, _, _ in self.blocks):
-            kept = [x for x in kept if x[1]]
-        return "\n".join(text for text, _ in kept)
+    def parts(self) -> list[tuple[str, list[int]]]:
+        """The blocks of the article, or of the page if it has none, joined where the same boxes stand around them.
+
+        Each part comes with the hashes of its boxes.
+        """
+        has_article = any(main for _, main, _, _ in self.blocks)
+        found: list[tuple[list[str], list[int]]] = []
+        for text, main, around, boxes in self.blocks:
+            if around or has_article and not main:
+                continue
+            own = [h for k in boxes if (h := self.hashes[k]) is not None]
+            if not found or found[-1][1] != own:
+                found.append(([], own))
+            found[-1][0].append(text)
+        return [("\n".join(texts), own) for texts, own in found]
+
+
+def text_hash(parts: list[tuple[str, list[int]]]) -> int:
+    return xxh64_intdigest("\n".join(text for text, _ in parts)) >> 1
 
 
 def host_of(url: Column) -> Column:
@@ -126,48 +138,55 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
-def site_templates(pages: DataFrame, html_column: str = "html", url_column: str = "url", min_pages: int = 10,
-                   min_share: float = 0.005) -> DataFrame:
-    """(host, template): hashes of the boxes that recur on many pages of a host.
+def page_boxes(pages: DataFrame, html_column: str = "html", url_column: str = "url") -> DataFrame:
+    """(host, page, box, inside): the boxes of each different text of a host, by hash.
 
-    A box recurs if at least ``min_pages`` pages and a share of ``min_share`` of
-    the host's pages hold it. The share bounds the list of even the largest host.
-    Pages with the same text count once, so copies of a page make no template of it.
+    ``page`` is the text's hash, so copies of a page count once. ``inside`` tells
+    whether a part of that text stands in the box.
     """
     def boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [(host, Page(html)) for host, html in zip(b.column(0).to_pylist(), as_strings(b.column(1)))]
-            rows = [(host, xxh64_intdigest(page.text(set())) >> 1, h) for host, page in found
-                    for h in {0} | {h for h in page.hashes if h}]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64()),
-                                              pa.array([r[2] for r in rows], pa.int64())], ["host", "page", "box"])
+            rows = []
+            for host, html in zip(b.column(0).to_pylist(), as_strings(b.column(1))):
+                parts = (page := Page(html)).parts()
+                inside, key = {h for _, own in parts for h in own}, text_hash(parts)
+                rows += [(host, key, h, h in inside) for h in set(page.hashes) - {None}]
+            columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.int64(), pa.int64(), pa.bool_()))]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "page", "box", "inside"])
 
     found = pages.select(host_of(F.col(url_column)).alias("host"), F.col(html_column).alias("html"))
-    counts = found.mapInArrow(boxes, "host string, page long, box long").groupBy("host", "box").agg(F.count_distinct("page").alias("n"))
-    # Box 0 stands for the page itself. One row for each box of a host is left here, so no host is large.
-    lists = counts.where((F.col("box") == 0) | (F.col("n") >= min_pages)).groupBy("host").agg(
-        F.max(F.when(F.col("box") == 0, F.col("n"))).alias("pages"),
-        F.collect_list(F.when(F.col("box") != 0, F.struct("box", "n"))).alias("boxes"))
-    often = F.filter("boxes", lambda x: x["n"] >= F.col("pages") * min_share)
-    return lists.select("host", F.transform(often, lambda x: x["box"]).alias("template")).where(F.size("template") > 0)
+    return found.mapInArrow(boxes, "host string, page long, box long, inside boolean").groupBy("host", "page", "box").agg(
+        F.max("inside").alias("inside"))
+
+
+def site_templates(boxes: DataFrame, min_pages: int = 10) -> DataFrame:
+    """(host, box): the boxes that recur on at least ``min_pages`` different pages of a host, however large it is."""
+    return boxes.groupBy("host", "box").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages).select("host", "box")
 
 
-def main_text(pages: DataFrame, html_column: str = "html", url_column: str = "url", **template: float) -> DataFrame:
+def main_text(pages: DataFrame, html_column: str = "html", url_column: str = "url", min_pages: int = 10) -> DataFrame:
     """``pages`` with ``text`` and ``n_chars``, its code points.
 
     The text is the article's, block by block, without menus, headers, footers,
-    adverts, forms, comments and boxes that recur across the host. What stands in
-    an article is never judged by recurrence: many pages of a site may quote the
-    same paragraph. Null, empty and text-free pages give an empty text; elements
-    left open end with the page; pages without a host share one. Columns named
-    text or n_chars are replaced.
+    adverts, forms, comments and boxes that recur on ``min_pages`` different
+    pages of the host. What stands in an article is never judged by recurrence:
+    many pages of a site may quote the same paragraph. Null, empty and text-free
+    pages give an empty text; elements left open end with the page; pages
+    without a host share one. Columns named text or n_chars are replaced.
     """
-    @F.arrow_udf("string")
-    def extract(html: pa.Array, templates: pa.Array) -> pa.Array:
-        return pa.array([Page(h).text(set(t or ())) for h, t in zip(as_strings(html), templates.to_pylist())], pa.string())
-
-    # Stored first, so that Spark can split the join where one host has very many pages.
-    known = stored(site_templates(pages, html_column, url_column, **template).toDF("_host", "_template"))
-    joined = pages.join(known, host_of(F.col(url_column)) == F.col("_host"), "left")
-    out = joined.withColumn("text", extract(F.col(html_column), F.col("_template"))).drop("_host", "_template")
-    return out.withColumn("n_chars", F.length("text").cast("long"))
+    @F.arrow_udf("struct<page:long,parts:array<struct<text:string,boxes:array<long>>>>")
+    def read(html: pa.Array) -> pa.Array:
+        found = [Page(h).parts() for h in as_strings(html)]
+        return pa.array([{"page": text_hash(x), "parts": [{"text": text, "boxes": own} for text, own in x]} for x in found], kind)
+
+    kind = pa.struct([("page", pa.int64()), ("parts", pa.list_(pa.struct([("text", pa.string()), ("boxes", pa.list_(pa.int64()))])))])
+    # Each is stored before the join that uses it, so that Spark can split the join where one host has very many pages.
+    boxes = stored(page_boxes(pages, html_column, url_column))
+    templates = stored(site_templates(boxes, min_pages))
+    known = stored(boxes.where("inside").join(templates, ["host", "box"]).groupBy("host", "page").agg(
+        F.collect_list("box").alias("template"))).toDF("_host", "_page", "_template")
+    parts = pages.withColumn("_read", read(F.col(html_column))).withColumn("_of", host_of(F.col(url_column)))
+    joined = parts.join(known, (F.col("_of") == F.col("_host")) & (F.col("_read.page") == F.col("_page")), "left")
+    kept = F.filter("_read.parts", lambda x: F.col("_template").isNull() | ~F.arrays_overlap(x["boxes"], F.col("_template")))
+    out = joined.withColumn("text", F.array_join(F.transform(kept, lambda x: x["text"]), "\n"))
+    return out.drop("_read", "_of", "_host", "_page", "_template").withColumn("n_chars", F.length("text").cast("long"))

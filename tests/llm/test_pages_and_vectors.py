@@ -32,6 +32,12 @@ def test_copied_pages_keep_their_text(spark):
     assert [r["text"] for r in out] == ["One story"] * 60
 
 
+def test_a_section_template_goes_however_large_the_host(spark):
+    rows = [(k, "http://a.example/", f"<div>{'<div>Our shops</div>' if k < 12 else ''}<p>Story {k}</p></div>") for k in range(3000)]
+    out = html.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in out} == {k: f"Story {k}" for k in range(3000)}
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a", "<p>é</p>"), (2, "http://b", "<p>é</p>"), (3, None, None), (4, "c\r\nd", ""), (None, "n", "<p>é</p>"),
             (5, "e", "line\r\n\r\nWARC/1.1\r\n"), (6, "f", "x" * 300_000)]
