@@ -31,25 +31,40 @@ def _runs(ends: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
     return np.searchsorted(ends, starts + words) + 1
 
 
-def windows(text: str, window_words: int = 50, gram_words: int = 12) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(fingerprint, window hash, first line) of every run of lines with ``window_words`` words.
+def _spans(sizes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """(first line, line after the last) of every window over lines with so many words each, in order.
 
-    A window is the shortest run of whole lines from its first line that holds
-    so many words. Its fingerprint is the least hash among the short runs of
+    A window is a run of whole lines with ``words`` words that is the shortest
+    from its first line or the shortest up to its last one. So the windows within
+    any longer run cover it to both its ends.
+    """
+    ends, n = np.cumsum(sizes, dtype=np.int64), len(sizes)
+    wide = _runs(ends, np.r_[0, ends[:-1]], words)
+    first = np.flatnonzero((wide <= n) & (sizes > 0))
+    # Up to where the next line's window ends, this line's is the shortest.
+    count = np.diff(np.r_[wide[first], n + 1]).clip(min=1)
+    return np.repeat(first, count), np.repeat(wide[first] - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def windows(text: str, window_words: int = 50, gram_words: int = 12) -> tuple[np.ndarray, np.ndarray]:
+    """(fingerprint, window hash) of every window with ``window_words`` words, in the order of ``_spans``.
+
+    A window's fingerprint is the least hash among the short runs of
     ``gram_words`` words within it, so equal windows have equal fingerprints
     wherever they stand, and neighbouring windows mostly share theirs.
     """
-    none = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    none = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     lines = [x.split() for x in split_lines(text)]
-    ends = np.cumsum([len(x) for x in lines], dtype=np.int64)
+    sizes = np.array([len(x) for x in lines], np.int64)
+    ends = np.cumsum(sizes)
     if not len(ends) or ends[-1] < window_words:
         return none
     n = len(lines)
     hashes = np.array([xxh64_intdigest(" ".join(x)) if x else 0 for x in lines], np.uint64)
     sums = np.r_[np.uint64(0), np.cumsum(hashes * _powers(_BASE, n), dtype=np.uint64)]
     back, starts = _powers(_BACK, n), np.r_[0, ends[:-1]]
-    wide, short = _runs(ends, starts, window_words), _runs(ends, starts, gram_words)
-    first = np.flatnonzero((wide <= n) & (np.diff(np.r_[0, ends]) > 0))
+    short = _runs(ends, starts, gram_words)
+    first, to = _spans(sizes, window_words)
 
     def of(at: np.ndarray, to: np.ndarray) -> np.ndarray:
         x = (sums[to] - sums[at]) * back[at]
@@ -59,50 +74,50 @@ def windows(text: str, window_words: int = 50, gram_words: int = 12) -> tuple[np
     grams = np.full(n, np.iinfo(np.uint64).max)
     fits = np.flatnonzero(short <= n)
     grams[fits] = of(fits, short[fits])
-    last = np.searchsorted(short, wide[first], side="right")  # the first line whose short run leaves the window
+    last = np.searchsorted(short, to, side="right")  # the first line whose short run leaves the window
     least = grams[first]
     for k in range(1, int((last - first).max(initial=0))):
         inside = first + k < last
         least[inside] = np.minimum(least[inside], grams[first[inside] + k])
-    return least, of(first, wide[first]), first
+    return least, of(first, to)
 
 
 def fingerprint_column(text: Column, window_words: int = 50) -> Column:
-    """array<struct<mark, line, windows>>: each selected fingerprint once, with all windows in a row that select it.
+    """array<struct<mark, number, windows>>: each selected fingerprint once, with all windows in a row that select it.
 
-    ``line`` is where the first of these windows starts; each next one starts a line later.
+    ``number`` is the first of these windows, counted from the start of the text.
     """
-    @F.arrow_udf("array<struct<mark:long,line:int,windows:array<long>>>")
+    @F.arrow_udf("array<struct<mark:long,number:int,windows:array<long>>>")
     def marks(texts: pa.Array) -> pa.Array:
         found = [windows(t, window_words) for t in as_strings(texts)]
-        offsets = np.cumsum([0, *(len(x[2]) for x in found)])
-        mark, window, line = (np.concatenate([x[k] for x in found]) for k in range(3))
+        offsets = np.cumsum([0, *(len(x[0]) for x in found)])
+        mark, window = (np.concatenate([x[k] for x in found]) for k in range(2))
         new = np.ones(len(mark) + 1, bool)
-        new[1:-1] = (mark[1:] != mark[:-1]) | (np.diff(line) != 1)
+        new[1:-1] = mark[1:] != mark[:-1]
         new[offsets] = True
         heads = np.flatnonzero(new)
+        of_text = np.searchsorted(offsets, heads[:-1], side="right") - 1
         of_mark = pa.ListArray.from_arrays(pa.array(heads, pa.int32()), pa.array(window.view(np.int64)))
         rows = pa.StructArray.from_arrays(
-            [pa.array(mark[heads[:-1]].view(np.int64)), pa.array(line[heads[:-1]].astype(np.int32)), of_mark],
-            ["mark", "line", "windows"])
+            [pa.array(mark[heads[:-1]].view(np.int64)), pa.array((heads[:-1] - offsets[of_text]).astype(np.int32)), of_mark],
+            ["mark", "number", "windows"])
         return pa.ListArray.from_arrays(pa.array(np.searchsorted(heads, offsets), pa.int32()), rows)
 
     return marks(text)
 
 
-def cut_runs(text: str, starts: list[int], window_words: int) -> str:
-    """``text`` without the lines that the windows from ``starts`` cover."""
+def cut_runs(text: str, numbers: list[int], window_words: int) -> str:
+    """``text`` without the lines that the windows with these numbers cover."""
     lines = split_lines(text)
-    ends = np.cumsum([len(x.split()) for x in lines], dtype=np.int64)
-    at = np.array(starts, np.int64)
+    first, to = _spans(np.array([len(x.split()) for x in lines], np.int64), window_words)
     change = np.zeros(len(lines) + 1, np.int64)
-    np.add.at(change, at, 1)
-    np.add.at(change, _runs(ends, np.r_[0, ends[:-1]], window_words)[at], -1)
+    np.add.at(change, first[numbers], 1)
+    np.add.at(change, to[numbers], -1)
     return "".join(x for x, covered in zip(lines, np.cumsum(change)) if not covered).strip()
 
 
 def repeated_windows(docs: DataFrame, id_column: str, text_column: str, window_words: int = 50) -> DataFrame:
-    """(doc_id, line) of every window whose text stands earlier, by doc_id and line.
+    """(doc_id, number) of every window whose text stands earlier, by doc_id and number.
 
     First the positions of each fingerprint are joined: only where it stands
     twice do its windows go on. Then matches are extended in both directions:
@@ -113,16 +128,16 @@ def repeated_windows(docs: DataFrame, id_column: str, text_column: str, window_w
     """
     marks = stored(docs.select(F.col(id_column).alias("doc_id"), F.explode(
         fingerprint_column(F.col(text_column), window_words)).alias("x")).select("doc_id", "x.*"))
-    place = F.struct("doc_id", "line")
+    place = F.struct("doc_id", "number")
     loops = F.size(F.array_distinct("windows")) < F.size("windows")  # text that repeats right behind itself
     common = stored(marks.groupBy("mark").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.max(loops).alias("loops"))
                     .where("a != b or loops").select("mark"))
     near = marks.join(common, "mark", "left_semi").select(
-        "doc_id", F.col("line").alias("start"), F.posexplode("windows").alias("k", "window")).select(
-        "doc_id", "window", (F.col("start") + F.col("k")).alias("line"))
+        "doc_id", F.col("number").alias("start"), F.posexplode("windows").alias("k", "window")).select(
+        "doc_id", "window", (F.col("start") + F.col("k")).alias("number"))
     first = stored(near.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                    .where("first != last").select("window", "first"))
-    return near.join(first, "window").where(place != F.col("first")).select("doc_id", "line")
+    return near.join(first, "window").where(place != F.col("first")).select("doc_id", "number")
 
 
 def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -138,13 +153,13 @@ def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     known = docs.where(F.col(id_column).isNotNull())
     hits = repeated_windows(known, id_column, text_column, window_words).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("line")).alias("_lines")).withColumnRenamed("doc_id", "_id")
+        F.sort_array(F.collect_set("number")).alias("_windows")).withColumnRenamed("doc_id", "_id")
 
     @F.arrow_udf("string")
-    def cut(texts: pa.Array, lines: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, numbers: pa.Array) -> pa.Array:
         return pa.array([t if t is None or not at else cut_runs(t, at, window_words)
-                         for t, at in zip(texts.to_pylist(), lines.to_pylist())], pa.string())
+                         for t, at in zip(texts.to_pylist(), numbers.to_pylist())], pa.string())
 
     joined = docs.join(hits, docs[id_column] == hits["_id"], "left").drop("_id")
-    return joined.withColumn(text_column, cut(F.col(text_column), F.col("_lines"))).withColumn(
-        "cut_lines", F.coalesce(F.size("_lines"), F.lit(0))).drop("_lines")
+    return joined.withColumn(text_column, cut(F.col(text_column), F.col("_windows"))).withColumn(
+        "cut_lines", F.coalesce(F.size("_windows"), F.lit(0))).drop("_windows")
