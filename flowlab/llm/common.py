@@ -28,6 +28,16 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(place)
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """Each name with as many underscores in front as keep it apart from the columns of ``df``."""
+    taken, out = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = "_" + name
+        out.append(name)
+    return out
+
+
 def held_out(doc_id: Column, folds: int = 5) -> Column:
     """True for the fold that no classifier learns from (a null id is never held out)."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == 0, F.lit(False))

@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlab.llm import decontaminate, html, licences, lines, neighbours, packing, quality, simhash, toxicity, warc
+from flowlab.llm import (
+    decontaminate,
+    html,
+    licences,
+    lines,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    resampling,
+    simhash,
+    toxicity,
+    warc,
+    whitening,
+)
 from flowlab.llm.common import held_out, read_table
 
 QUALITY_THRESHOLD = 0.3
@@ -80,3 +94,23 @@ def near_duplicate_groups(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, table_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def importance_resampling(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is among the tenth drawn by it."""
+    return resampling.importance_ranks(read_table(spark, table_dir, "documents"), read_table(spark, table_dir, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 5, 2 and 1 in turn."""
+    docs = read_table(spark, table_dir, "documents")
+    return mixing.mix(docs, mixing.cyclic_weights(docs, (5, 2, 1))).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def whitened_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every vector along the first four whitened components, one row for each."""
+    found = whitening.whiten(read_table(spark, table_dir, "embeddings"))
+    rows = found.select("*", F.posexplode("whitened").alias("k", "place"))
+    return rows.select("vec_id", (F.col("k") + 1).alias("component"), "n", "deviation", F.col("place").alias("whitened"),
+                       F.get("explained", F.col("k")).alias("explained"), "identity_error")
