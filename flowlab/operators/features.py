@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from flowlab.functions.labels import DEFAULT_CLASS_PATTERNS, collapse_label
 from flowlab.functions.numeric import is_bad_number, is_missing_text, number_or_zero, parse_number
+from flowlab.operators.dictionaries import Dictionaries
 from flowlab.operators.indexing import LABEL_COLUMN, apply_keep, fit_indexers, index_column, select_indexers
 from flowlab.sources.flows import DEFAULT_FEATURES, DISCRETE_FEATURES, distinct_records
 
@@ -65,7 +66,7 @@ def feature_array(features: Sequence[str] = DEFAULT_FEATURES, discrete: Sequence
     return F.array(*[slot_value(f, discrete, on_bad) for f in features])
 
 
-def build_labelled_set(records: DataFrame, model: PipelineModel, features: Sequence[str] = DEFAULT_FEATURES,
+def build_labelled_set(records: DataFrame, model: PipelineModel | Dictionaries, features: Sequence[str] = DEFAULT_FEATURES,
                        discrete: Sequence[str] = DISCRETE_FEATURES, on_bad: str = "zero", invalid: str = "skip",
                        carry: Sequence[str] = ()) -> DataFrame:
     """(id, labelIndex, labelName, features) of the records the model keeps, and the columns to ``carry`` along.
@@ -74,7 +75,9 @@ def build_labelled_set(records: DataFrame, model: PipelineModel, features: Seque
     null: 'skip' drops it, 'keep' gives the null an index after all others, and
     'error' fails the job.
     """
-    if invalid == "keep":
+    if isinstance(model, Dictionaries):
+        indexed = model.apply(records, (LABEL_COLUMN, *discrete), invalid)
+    elif invalid == "keep":
         indexed = apply_keep(model, records)
     elif invalid == "skip":
         indexed = model.transform(records)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from flowlab.functions.labels import collapse_label
 from flowlab.operators.features import labelled_records
 from flowlab.operators.joins import broadcast_if_small
 from flowlab.sources.flows import FlowTables
-from flowlab.workspace import dataset_root, ensure_checkpoint_dir
+from flowlab.workspace import dataset_root, ensure_checkpoint_dir, publish, versions
 
 DEFAULT_SEED = 42
 
@@ -83,3 +84,19 @@ def scored_set(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def workspace(spark: SparkSession, table_dir: str, *parts: str) -> str:
     return "/".join([dataset_root(spark, table_dir), *parts])
+
+
+def save_models(spark: SparkSession, table_dir: str, name: str, **parts: PipelineModel) -> None:
+    """Publish models that belong together; scorers load the version before until all parts are written."""
+    def write(place: str) -> None:
+        for part, model in parts.items():
+            model.write().save(f"{place}/{part}")
+
+    publish(spark, workspace(spark, table_dir, "models", name), write)
+
+
+def load_models(spark: SparkSession, table_dir: str, name: str, *parts: str) -> list[PipelineModel] | None:
+    """The newest complete models saved under ``name``; None if there are none."""
+    folder = workspace(spark, table_dir, "models", name)
+    found = versions(spark, folder)
+    return [PipelineModel.load(f"{folder}/{found[-1]}/{part}") for part in parts] if found else None

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -41,12 +43,47 @@ def dataset_root(spark: SparkSession, table_dir: str) -> str:
     return f"{shared_root(spark)}/{name}-{digest}"
 
 
+def on_file_system(spark: SparkSession, path: str):
+    """(file system, path) of ``path`` wherever it is (local, HDFS, object store)."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    fs, place = on_file_system(spark, path)
+    return bool(fs.exists(place))
+
+
+def publish(spark: SparkSession, folder: str, write: Callable[[str], None], kind: str = "") -> str:
+    """Let ``write`` fill a new version of what ``folder`` holds, then make it visible to readers.
+
+    A version is a folder of its own and counts only once its mark is there,
+    which is set last. So readers keep the version before until the new one is
+    complete, and a write that fails midway changes nothing for them. Old
+    versions stay until their owner removes them. Of two versions written at the
+    same time both are kept. ``kind`` ends the version's name.
+    """
+    found = versions(spark, folder)
+    number = 1 + (int(found[-1].split("=")[1].split("-")[0]) if found else 0)
+    name = f"version={number:09d}-{uuid.uuid4().hex[:8]}{kind}"
+    write(f"{folder}/{name}")
+    fs, mark = on_file_system(spark, f"{folder}/_complete-{name}")
+    fs.create(mark).close()
+    return f"{folder}/{name}"
+
+
+def withdraw(spark: SparkSession, version: str) -> None:
+    """Delete a version that this process published; readers go on with the newest one left."""
+    folder, name = version.rsplit("/", 1)
+    for path in (f"{folder}/_complete-{name}", version):
+        fs, place = on_file_system(spark, path)
+        fs.delete(place, True)
+
+
+def versions(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the complete versions in ``folder``, oldest first."""
+    fs, marks = on_file_system(spark, f"{folder}/_complete-*")
+    return sorted(x.getPath().getName().removeprefix("_complete-") for x in fs.globStatus(marks) or ())
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

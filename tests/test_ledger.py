@@ -3,9 +3,11 @@
 import datetime
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowlab.operators.ledger import LEDGER_COLUMNS, LedgerTable, clean, compare_latest, merge
+from flowlab.workspace import publish, versions, withdraw
 
 T = datetime.datetime(2026, 1, 5)
 SCHEMA = "run_id string, started_at timestamp_ntz, method string, scope string, label string, metric string, value double"
@@ -80,3 +82,33 @@ def test_source_ledger_is_taken_in_again_when_it_changes(spark, tmp_path):
     assert _bag(table.read()) == _bag(_ledger(spark).unionByName(own))
     table.rebuild(own)
     assert _bag(table.read()) == _bag(own)
+
+
+def test_a_write_that_fails_midway_changes_nothing(spark, tmp_path):
+    table = LedgerTable(spark, str(tmp_path / "ledger"))
+    assert table.read().count() == 0
+    table.put_runs(_ledger(spark))
+    before = _bag(table.read())
+    broken = _ledger(spark).withColumn("value", F.when(F.col("run_id") == "r3", F.raise_error(F.lit("lost"))).otherwise(1.0))
+    for write in (table.put_runs, table.rebuild, table.merge):
+        with pytest.raises(Exception, match="lost"):
+            write(broken)
+        assert _bag(table.read()) == before
+    table.rebuild(table.read().where("run_id = 'r2'"))
+    assert [r["run_id"] for r in table.read().collect()] == ["r2"]
+
+
+def test_versions_are_read_when_complete(spark, tmp_path):
+    folder = str(tmp_path / "v")
+
+    def half(place: str) -> None:
+        spark.range(2).write.parquet(place)
+        raise RuntimeError("lost")
+
+    first = publish(spark, folder, spark.range(1).write.parquet)
+    with pytest.raises(RuntimeError):
+        publish(spark, folder, half)
+    assert [f"{folder}/{v}" for v in versions(spark, folder)] == [first]
+    second = publish(spark, folder, spark.range(3).write.parquet)
+    withdraw(spark, first)
+    assert [f"{folder}/{v}" for v in versions(spark, folder)] == [second] and spark.read.parquet(second).count() == 3
