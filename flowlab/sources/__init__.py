@@ -14,7 +14,6 @@ from flowlab.sources.flows import (
 from flowlab.sources.ingest import (
     TYPED_FLOW_COLUMNS,
     ingest,
-    quarantine_rows,
     typed_flows,
     validation_failures,
     write_ingest,
@@ -32,7 +31,6 @@ __all__ = [
     "select_features",
     "TYPED_FLOW_COLUMNS",
     "ingest",
-    "quarantine_rows",
     "typed_flows",
     "validation_failures",
     "write_ingest",

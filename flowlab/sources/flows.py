@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowlab.sources.exports import read_by_header
+
 # Text fields of a bidirectional flow record, in export order.
 FLOW_TEXT_FIELDS = (
     "StartTime", "Dur", "Proto", "SrcAddr", "Sport", "Dir", "DstAddr", "Dport",
@@ -67,16 +69,26 @@ TUNING_STEPS_SCHEMA = T.StructType([
     T.StructField("param_values", T.ArrayType(T.StringType())),
 ])
 
+INFECTIONS_SCHEMA = T.StructType([
+    T.StructField("infection_id", T.LongType()),
+    T.StructField("capture_id", T.LongType()),
+    T.StructField("host", T.StringType()),
+    T.StructField("infected_at", T.TimestampNTZType()),
+    T.StructField("cleaned_at", T.TimestampNTZType()),
+])
+
 # The nine default study features, in vector order, and the discrete ones.
 DEFAULT_FEATURES = ("Dur", "Proto", "Dir", "State", "sTos", "dTos", "TotPkts", "TotBytes", "SrcBytes")
 DISCRETE_FEATURES = ("Proto", "Dir", "State")
 
 
 def read_flows(spark: SparkSession, path: str, fmt: str = "parquet", header: bool = True) -> DataFrame:
-    """Read raw flow records with the declared all-text schema."""
+    """Read raw flow records with the declared all-text schema; a CSV header says which column is which."""
     reader = spark.read.schema(NETFLOW_SCHEMA)
     if fmt == "csv":
-        return reader.option("header", header).option("mode", "FAILFAST").csv(path)
+        if header:
+            return read_by_header(spark, path, NETFLOW_SCHEMA, multi_line=False, escape="\\")
+        return reader.option("mode", "FAILFAST").csv(path)
     return reader.format(fmt).load(path)
 
 
@@ -107,6 +119,7 @@ class FlowTables:
         "flow_scores": FLOW_SCORES_SCHEMA,
         "run_metrics": RUN_METRICS_SCHEMA,
         "tuning_steps": TUNING_STEPS_SCHEMA,
+        "infections": INFECTIONS_SCHEMA,
     }
 
     def __init__(self, spark: SparkSession, root: str):
@@ -139,6 +152,10 @@ class FlowTables:
     def tuning_steps(self) -> DataFrame:
         return self.table("tuning_steps")
 
+    @property
+    def infections(self) -> DataFrame:
+        return self.table("infections")
+
     @property
     def run_metrics(self) -> DataFrame:
         return self.table("run_metrics")

@@ -1,11 +1,14 @@
 """Flow readers: CSV exports with and without a header line read as the Parquet rows do."""
 
 import datetime
+import gzip
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flowlab.operators.features import build_labelled_set, fit_feature_model, labelled_records
+from flowlab.sources.exports import load_exports, read_by_header
 from flowlab.sources.flows import FLOW_TEXT_FIELDS, NETFLOW_SCHEMA, preview, read_collector_csv, read_flows
 
 T0 = datetime.datetime(2026, 3, 2, 2, 0, 0, 188327)
@@ -75,3 +78,39 @@ def test_collector_export_leads_to_a_labelled_set(spark, tmp_path):
     records = labelled_records(flows)
     rows = build_labelled_set(records, fit_feature_model(records)).collect()
     assert sorted(r["features"][0] for r in rows) == [0, 1, 2, 3, 4] and {r["labelName"] for r in rows} == {"normal"}
+
+
+def _lines(order, rows):
+    """CSV text with a header; every field quoted, empty ones bare. The rows are made up."""
+    quote = lambda v: '"' + v.replace('"', '""') + '"' if v else ""
+    return "\n".join([",".join(order), *[",".join(quote(r.get(n, "")) for n in order) + r.get("+", "") for r in rows]]) + "\n"
+
+
+def test_exports_of_any_layout_load_as_one_table(spark, tmp_path):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("Dur", T.StringType()), T.StructField("Label", T.StringType())])
+    rows = [{"id": "1", "Dur": " 0.5 ", "Label": 'a, "b"\nç'}, {"id": "2", "Dur": "", "Label": "x"}, {"id": "3", "Dur": "7", "+": ",more"},
+            {"id": "four", "Dur": "1", "Label": "x"}]
+    (tmp_path / "a.csv").write_text(_lines(["id", "Dur", "Label"], rows))
+    (tmp_path / "b.csv").write_text(_lines(["LABEL", "extra", "ID"], [dict(r, LABEL=r.get("Label", ""), ID=str(10 * k)) for k, r in enumerate(rows)]))
+    with gzip.open(tmp_path / "c.csv.gz", "wt") as f:
+        f.write(_lines(["dur", "id"], [{"dur": "9", "id": "99"}]))
+    (tmp_path / "empty.csv").write_text("")
+    found, bad = load_exports(spark, str(tmp_path), schema, str(tmp_path / "out"))
+    label = 'a, "b"\nç'
+    assert sorted(map(tuple, found.collect())) == [(0, None, label), (1, " 0.5 ", label), (2, None, "x"), (10, None, "x"), (30, None, "x"), (99, "9", None)]
+    assert sorted((r["file"].rsplit("/")[-1], r["line"].strip()) for r in bad.collect()) == [
+        ("a.csv", '"3","7",,more'), ("a.csv", '"four","1","x"'), ("b.csv", ',,"20",more')]
+    direct = read_by_header(spark, str(tmp_path / "b.csv"), schema, keep_malformed=True).collect()
+    assert sum(r["line"] is None for r in direct) == 3 and len(direct) == 4
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_by_header(spark, str(tmp_path / "a.csv"), schema).collect()
+    (tmp_path / "twice.csv").write_text("id,ID\n1,2\n")
+    with pytest.raises(ValueError, match="twice"):
+        read_by_header(spark, str(tmp_path / "twice.csv"), schema)
+
+
+def test_flows_load_whatever_the_column_order(spark, tmp_path):
+    df = spark.createDataFrame(_rows(), NETFLOW_SCHEMA)
+    (df.select(*reversed(df.columns)).write.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(str(tmp_path / "c")))
+    assert sorted(read_flows(spark, str(tmp_path / "c"), fmt="csv").collect()) == sorted(df.collect())
