@@ -6,8 +6,9 @@ import os
 from pyspark.sql import functions as F
 
 from flowlab.plans import studies
-from flowlab.sources.flows import NETFLOW_SCHEMA, FlowTables
+from flowlab.sources.flows import FLOW_SCORES_SCHEMA, NETFLOW_SCHEMA, FlowTables
 from flowlab.sources.ingest import TYPED_FLOW_COLUMNS, ingest
+from flowlab.streaming.alarms import current_alarms, start_host_alarms
 from flowlab.streaming import start_ingest, start_label_counts, start_scoring
 
 T = datetime.datetime(2026, 3, 2, 2, 0, 0)
@@ -64,3 +65,17 @@ def test_streamed_scores_equal_batch_scores(spark, small_dir, tmp_path):
     got = spark.read.parquet(out).select("id", "labelName", "prediction")
     want = studies.score_loaded(spark, small_dir).select("id", "labelName", "prediction")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_host_alarms_rise_and_fall_across_restarts(spark, tmp_path):
+    # Made-up flows of one host and their predictions, which come before or after the flows, some twice.
+    flows, scores = str(tmp_path / "flows"), str(tmp_path / "scores")
+    rounds = [([1, 2], [(1, 1.0), (3, 0.0)]), ([2, 3], [(1, 1.0), (2, 0.0)]), ([4, 5], [(4, 1.0), (5, 1.0), (9, 1.0)])]
+    seen = []
+    for ids, predicted in rounds:
+        spark.createDataFrame([_flow(k) for k in ids], NETFLOW_SCHEMA).write.mode("append").parquet(flows)
+        spark.createDataFrame([("r", "dt", k, p, T) for k, p in predicted], FLOW_SCORES_SCHEMA).write.mode("append").parquet(scores)
+        start_host_alarms(spark, flows, scores, str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+        seen.append([tuple(r) for r in current_alarms(spark, str(tmp_path / "out")).collect()])
+    hour = ("r", "10.0.0.1", datetime.datetime(2026, 3, 2, 2))
+    assert seen == [[(*hour, 1, 1)], [], [(*hour, 5, 3)]]
