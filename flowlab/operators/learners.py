@@ -23,6 +23,7 @@ from pyspark.ml.classification import (
     OneVsRestModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import OneHotEncoder, QuantileDiscretizer, SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,31 +43,71 @@ LOGISTIC_DEFAULTS = dict(maxIter=100, regParam=0.0, elasticNetParam=0.0, tol=1e-
 PERCEPTRON_DEFAULTS = dict(maxIter=5, tol=1e-4, seed=1, blockSize=128)
 
 
+# The columns that each learner reads unless told otherwise.
+COLUMNS = dict(featuresCol=VECTOR, labelCol=LABEL)
+
+
 def decision_tree(**params) -> DecisionTreeClassifier:
-    return DecisionTreeClassifier(featuresCol=VECTOR, labelCol=LABEL, **{**TREE_DEFAULTS, **params})
+    return DecisionTreeClassifier(**{**COLUMNS, **TREE_DEFAULTS, **params})
 
 
 def random_forest(seed: int | None = 7, **params) -> RandomForestClassifier:
     extra = {} if seed is None else {"seed": seed}
-    return RandomForestClassifier(featuresCol=VECTOR, labelCol=LABEL, **{**FOREST_DEFAULTS, **extra, **params})
+    return RandomForestClassifier(**{**COLUMNS, **FOREST_DEFAULTS, **extra, **params})
 
 
 def naive_bayes_ovr(parallelism: int = 4, **params) -> OneVsRest:
     """One binary model per class, fitted up to ``parallelism`` at a time (same models as one by one)."""
-    nb = NaiveBayes(featuresCol=VECTOR, labelCol=LABEL, **{**NAIVE_BAYES_DEFAULTS, **params})
-    return OneVsRest(classifier=nb, featuresCol=VECTOR, labelCol=LABEL, parallelism=parallelism)
+    return _one_vs_rest(NaiveBayes(**{**COLUMNS, **NAIVE_BAYES_DEFAULTS, **params}), parallelism)
 
 
 def logistic_ovr(parallelism: int = 4, **params) -> OneVsRest:
     """One binary model per class, fitted up to ``parallelism`` at a time (same models as one by one)."""
-    lr = LogisticRegression(featuresCol=VECTOR, labelCol=LABEL, **{**LOGISTIC_DEFAULTS, **params})
-    return OneVsRest(classifier=lr, featuresCol=VECTOR, labelCol=LABEL, parallelism=parallelism)
+    return _one_vs_rest(LogisticRegression(**{**COLUMNS, **LOGISTIC_DEFAULTS, **params}), parallelism)
+
+
+def _one_vs_rest(classifier, parallelism: int) -> OneVsRest:
+    return OneVsRest(classifier=classifier, featuresCol=classifier.getFeaturesCol(), labelCol=classifier.getLabelCol(),
+                     parallelism=parallelism)
 
 
 def perceptron(num_features: int, num_classes: int, hidden: Sequence[int] = (5, 5), **params):
     layers = [int(num_features), *[int(h) for h in hidden], int(num_classes)]
-    return MultilayerPerceptronClassifier(featuresCol=VECTOR, labelCol=LABEL, layers=layers,
-                                          **{**PERCEPTRON_DEFAULTS, **params})
+    return MultilayerPerceptronClassifier(**{**COLUMNS, **PERCEPTRON_DEFAULTS, "layers": layers, **params})
+
+
+def scaled_perceptron(num_features: int, num_classes: int, features: str = "features", maxIter: int = 200, **params) -> list:
+    """Stages that bring every feature to a common scale and train a perceptron on it.
+
+    Logarithms of the magnitudes come first, so that values of 1e19 don't flatten
+    all others; then each feature gets mean 0 and variance 1 over the training rows.
+    """
+    slots = [f"signum({features}[{k}]) * ln(1 + abs({features}[{k}])) AS log_{k}" for k in range(num_features)]
+    return [
+        SQLTransformer(statement=f"SELECT *, {', '.join(slots)} FROM __THIS__"),
+        VectorAssembler(inputCols=[f"log_{k}" for k in range(num_features)], outputCol="logs"),
+        StandardScaler(inputCol="logs", outputCol="scaled", withMean=True),
+        perceptron(num_features, num_classes, featuresCol="scaled", maxIter=maxIter, **params),
+    ]
+
+
+def binned_bayes(num_features: int, discrete: Sequence[int], features: str = "features", bins: int = 32, **params) -> list:
+    """Stages that train one-vs-rest naive Bayes on which range, or which discrete value, each feature has.
+
+    A continuous feature is cut at the quantiles of the training rows, so only
+    the order of its values counts, never their magnitude. ``discrete`` has the
+    slots whose values are kept apart.
+    """
+    slots = [f"slot_{k}" for k in range(num_features)]
+    ranges = [f"range_{k}" for k in range(num_features) if k not in discrete]
+    found = [f"range_{k}" if k not in discrete else f"slot_{k}" for k in range(num_features)]
+    return [
+        SQLTransformer(statement=f"SELECT *, {', '.join(f'{features}[{k}] AS slot_{k}' for k in range(num_features))} FROM __THIS__"),
+        QuantileDiscretizer(inputCols=[f"slot_{x[6:]}" for x in ranges], outputCols=ranges, numBuckets=bins, handleInvalid="keep"),
+        OneHotEncoder(inputCols=found, outputCols=[f"is_{s}" for s in slots], handleInvalid="keep", dropLast=False),
+        VectorAssembler(inputCols=[f"is_{s}" for s in slots], outputCol="ranges"),
+        naive_bayes_ovr(featuresCol="ranges", **params),
+    ]
 
 
 def to_vectors(df: DataFrame, nominal: Mapping[int, int] | None = None, width: int = 9) -> DataFrame:
@@ -126,8 +167,8 @@ def permute_labels(df: DataFrame, seed: int = 1, rows_per_bucket: int = 1 << 20)
 
 
 def fit(estimator, train: DataFrame) -> PipelineModel:
-    """Fit ``estimator`` as a one-stage pipeline (saveable with ML persistence)."""
-    return Pipeline(stages=[estimator]).fit(train)
+    """Fit an estimator, or a list of stages, as one pipeline (saveable with ML persistence)."""
+    return Pipeline(stages=estimator if isinstance(estimator, list) else [estimator]).fit(train)
 
 
 def likeliest_class(ovr: OneVsRestModel, rows: DataFrame) -> DataFrame:

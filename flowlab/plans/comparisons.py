@@ -1,12 +1,14 @@
-"""Jobs that compare stored scoring runs: method against method, and host by host."""
+"""Jobs that compare stored scoring runs: method against method, host by host, and by how fast they notice an infection."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlab.functions.numeric import parse_start_time
 from flowlab.operators.joins import broadcast_if_small
 from flowlab.plans import common
+from flowlab.plans.records import _SQL_START_OK
 from flowlab.plans.scoring import _SQL_TRUTH, VOTES_LONG_SQL, votes
 
 # ---- reference SQL (DuckDB dialect) -------------------------------------------------
@@ -39,6 +41,20 @@ SELECT *, CASE WHEN flagged = 0 THEN 0.0 ELSE hits::DOUBLE / flagged END AS prec
 FROM c
 """
 
+DETECTION_DELAY_SQL = f"""
+WITH {_SQL_TRUTH},
+s AS (SELECT DISTINCT run_id, flow_id, prediction FROM flow_scores),
+f AS (SELECT DISTINCT flow_id, capture_id, SrcAddr, TRY_CAST(replace(StartTime, '/', '-') AS TIMESTAMP) AS start
+      FROM netflows WHERE {_SQL_START_OK}),
+c AS (SELECT s.run_id, i.*, f.start, s.prediction = (SELECT idx FROM dl WHERE v = 'bot') AS alarm
+      FROM infections i JOIN f ON i.capture_id = f.capture_id AND i.host = f.SrcAddr AND f.start >= i.infected_at
+                               AND (i.cleaned_at IS NULL OR f.start < i.cleaned_at) JOIN s USING (flow_id))
+SELECT run_id, infection_id, capture_id, host, count(*) AS flows, count(*) FILTER (WHERE alarm) AS bot_flows,
+       min(start) FILTER (WHERE alarm) AS first_alarm,
+       date_diff('microsecond', any_value(infected_at), min(start) FILTER (WHERE alarm)) / 1e6 AS delay
+FROM c GROUP BY run_id, infection_id, capture_id, host
+"""
+
 # ---- jobs ---------------------------------------------------------------------------
 
 
@@ -65,6 +81,11 @@ def compare_methods_paired(spark: SparkSession, table_dir: str) -> DataFrame:
         "chi2": F.when(differ == 0, 0.0).otherwise(gap.cast("double") * gap / F.greatest(differ, F.lit(1)))})
 
 
+def _predicted_as_bot(spark: SparkSession, table_dir: str) -> Column:
+    bot = common.label_dictionary(spark, table_dir).where("labelName = 'bot'").select("labelIndex").first()
+    return F.col("prediction") == F.lit(bot["labelIndex"] if bot else None).cast("double")
+
+
 def host_detection(spark: SparkSession, table_dir: str) -> DataFrame:
     """Infected hosts that each run's predictions expose in each capture, and clean hosts they accuse.
 
@@ -73,10 +94,9 @@ def host_detection(spark: SparkSession, table_dir: str) -> DataFrame:
     sums in each task before any shuffle on the host.
     """
     tables = common.tables(spark, table_dir)
-    bot = common.label_dictionary(spark, table_dir).where("labelName = 'bot'").select("labelIndex").first()
+    as_bot = _predicted_as_bot(spark, table_dir)
     scores = tables.flow_scores.select("run_id", "flow_id", "prediction").dropDuplicates(["run_id", "flow_id"])
     flows = tables.netflows.select("flow_id", "capture_id", "SrcAddr").dropDuplicates(["flow_id"])
-    as_bot = F.col("prediction") == F.lit(bot["labelIndex"] if bot else None).cast("double")
     hosts = scores.join(flows, "flow_id").groupBy("run_id", "capture_id", "SrcAddr").agg(
         (F.count(F.when(as_bot, 1)) * 2 > F.count(F.lit(1))).alias("is_flagged"))
     listed = tables.captures.select("capture_id", F.explode("infected_hosts").alias("SrcAddr")).distinct()
@@ -86,3 +106,22 @@ def host_detection(spark: SparkSession, table_dir: str) -> DataFrame:
         F.count(F.when(F.col("is_flagged"), 1)).alias("flagged"), F.count(F.when(F.col("is_flagged"), F.col("listed"))).alias("hits"))
     share = lambda of: F.when(F.col(of) > 0, F.col("hits") / F.greatest(F.col(of), F.lit(1)))
     return counts.withColumns({"precision": F.coalesce(share("flagged"), F.lit(0.0)), "recall": share("infected")})
+
+
+def detection_delay(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How long each run takes to predict the first bot flow of an infected host, from the start of the infection.
+
+    Only flows that an infection covers are joined with the scores. Flows whose
+    start time can't be read are left out.
+    """
+    tables = common.tables(spark, table_dir)
+    flows = tables.netflows.select("flow_id", "capture_id", F.col("SrcAddr").alias("host"), parse_start_time("StartTime").alias("start"))
+    covers = (F.col("start") >= F.col("infected_at")) & (F.col("cleaned_at").isNull() | (F.col("start") < F.col("cleaned_at")))
+    covered = flows.join(broadcast_if_small(tables.infections), ["capture_id", "host"]).where(covers)
+    covered = covered.dropDuplicates(["flow_id", "infection_id"])
+    scores = tables.flow_scores.select("run_id", "flow_id", "prediction").dropDuplicates(["run_id", "flow_id"])
+    alarm = F.when(_predicted_as_bot(spark, table_dir), F.col("start"))
+    seconds = F.timestamp_diff("MICROSECOND", F.col("infected_at"), F.col("first_alarm")) / 1e6
+    return covered.join(scores, "flow_id").groupBy("run_id", "infection_id", "capture_id", "host", "infected_at").agg(
+        F.count(F.lit(1)).alias("flows"), F.count(alarm).alias("bot_flows"), F.min(alarm).alias("first_alarm")
+    ).withColumn("delay", seconds).drop("infected_at")

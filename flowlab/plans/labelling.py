@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlab.functions.labels import DEFAULT_CLASS_PATTERNS, class_patterns, collapse_label, usable_pattern
+from flowlab.operators.dictionaries import Dictionaries
 from flowlab.operators.features import (
     CONTINUOUS_FEATURES,
     INDEXED_COLUMNS,
@@ -215,7 +215,7 @@ def labelled_set(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fit and save the feature model, write the labelled set, return it."""
     recs = common.records(spark, table_dir)
     model = fit_feature_model(recs)
-    model.write().overwrite().save(common.workspace(spark, table_dir, "models", "features"))
+    common.save_models(spark, table_dir, "labelled_set", features=model)
     out = common.workspace(spark, table_dir, "labelled_set")
     build_labelled_set(recs, model).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -226,7 +226,7 @@ def labelled_set_options(spark: SparkSession, table_dir: str,
                          discrete: Sequence[str] = ("Proto", "Dport"), invalid: str = "keep") -> DataFrame:
     """The labelled set of chosen features; by default records with missing values stay (see ``build_labelled_set``)."""
     recs = common.records(spark, table_dir)
-    return build_labelled_set(recs, fit_feature_model(recs, discrete), features, discrete, invalid=invalid)
+    return build_labelled_set(recs, Dictionaries.fit(recs, (LABEL_COLUMN, *discrete)), features, discrete, invalid=invalid)
 
 
 def labelled_rows(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -249,10 +249,9 @@ def vector_index_slots(spark: SparkSession, table_dir: str) -> DataFrame:
 def features_from_saved(spark: SparkSession, table_dir: str, fit_captures=(11, 12, 13, 14, 15, 16)) -> DataFrame:
     """Fit on earlier captures, save, load back, apply to every record."""
     recs = common.records(spark, table_dir)
-    path = common.workspace(spark, table_dir, "models", "features_early_captures")
     early = common.tables(spark, table_dir).netflows.where(F.col("capture_id").isin(list(fit_captures)))
-    fit_feature_model(labelled_records(early)).write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
+    common.save_models(spark, table_dir, "features_early_captures", features=fit_feature_model(labelled_records(early)))
+    loaded, = common.load_models(spark, table_dir, "features_early_captures", "features")
     return build_labelled_set(recs, loaded)
 
 

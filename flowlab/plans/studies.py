@@ -35,8 +35,8 @@ from flowlab.operators.tuning import best_index, cross_validate as run_cv, grid_
 from flowlab.operators.votes import majority_of_three
 from flowlab.plans import common
 from flowlab.sources.flows import DEFAULT_FEATURES, DISCRETE_FEATURES
-from flowlab.sources.ingest import write_ingest
-from flowlab.workspace import ensure_checkpoint_dir, path_exists
+from flowlab.sources.ingest import ingest
+from flowlab.workspace import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -119,28 +119,27 @@ def estimator_for(method: str, data: StudyData, **params):
         return L.logistic_ovr(**params)
     if method == "mlp":
         return L.perceptron(len(data.features), data.train_class_count(), **params)
+    if method == "mlp_scaled":
+        return L.scaled_perceptron(len(data.features), data.num_classes, **params)
+    if method == "nb_binned":
+        return L.binned_bayes(len(data.features), [data.features.index(f) for f in data.discrete], **params)
     raise ValueError(f"unknown method {method!r}")
 
 
-def _model_path(spark: SparkSession, table_dir: str, *parts: str) -> str:
-    return common.workspace(spark, table_dir, "models", *parts)
-
-
 def train_method(spark: SparkSession, table_dir: str, method: str, save_as: str | None = None,
                  permute: bool = False, seed: int = common.DEFAULT_SEED,
                  options: Mapping[str, object] | None = None, **params) -> DataFrame:
     """Fit ``method`` on the train part and predict the test part; ``options`` are those of ``StudyData``.
 
-    With ``save_as`` the feature model and the classifier are saved under that
-    name (overwriting). ``permute`` re-deals training labels at random, a
+    With ``save_as`` the feature model and the classifier are published under
+    that name. ``permute`` re-deals training labels at random, a
     no-signal control.
     """
     data = StudyData(spark, table_dir, seed, non_negative=(method == "nb_ovr"), **(options or {}))
     train = L.permute_labels(data.train) if permute else data.train
     model = L.fit(estimator_for(method, data, **params), train)
     if save_as:
-        data.model.write().overwrite().save(_model_path(spark, table_dir, save_as, "features"))
-        model.write().overwrite().save(_model_path(spark, table_dir, save_as, "classifier"))
+        common.save_models(spark, table_dir, save_as, features=data.model, classifier=model)
     return L.predict(model, data.test)
 
 
@@ -180,8 +179,7 @@ def train_dt_nominal(spark: SparkSession, table_dir: str, permute: bool = False,
     train = L.to_vectors(train.drop(L.VECTOR), nominal)
     model = L.fit(L.decision_tree(maxBins=max_bins), train)
     if not permute:
-        data.model.write().overwrite().save(_model_path(spark, table_dir, "train_dt_nominal", "features"))
-        model.write().overwrite().save(_model_path(spark, table_dir, "train_dt_nominal", "classifier"))
+        common.save_models(spark, table_dir, "train_dt_nominal", features=data.model, classifier=model)
     return L.predict(model, L.to_vectors(data.test.drop(L.VECTOR), nominal))
 
 
@@ -189,15 +187,14 @@ def train_dt_nominal(spark: SparkSession, table_dir: str, permute: bool = False,
 
 def stored_models(spark: SparkSession, table_dir: str, name: str, method: str = "dt") -> tuple[PipelineModel, PipelineModel]:
     """(feature model, classifier) saved under ``name``; trained first if absent."""
-    features = _model_path(spark, table_dir, name, "features")
-    classifier = _model_path(spark, table_dir, name, "classifier")
-    if not (path_exists(spark, features) and path_exists(spark, classifier)):
-        train_method(spark, table_dir, method, save_as=name).count()
-    return PipelineModel.load(features), PipelineModel.load(classifier)
+    stored = common.load_models(spark, table_dir, name, "features", "classifier")
+    if not stored:
+        train_method(spark, table_dir, method, save_as=name)
+        stored = common.load_models(spark, table_dir, name, "features", "classifier")
+    return tuple(stored)
 
 
-def score_with(features: PipelineModel, classifier: PipelineModel, recs: DataFrame, non_negative: bool = False,
-               num_classes: int | None = None) -> DataFrame:
+def score_with(features: PipelineModel, classifier: PipelineModel, recs: DataFrame, non_negative: bool = False) -> DataFrame:
     """Apply stored models to records: (id, labelIndex, labelName, prediction)."""
     rows = build_labelled_set(recs, features).where(finite_features())
     if non_negative:
@@ -216,11 +213,8 @@ def model_roundtrip(spark: SparkSession, table_dir: str, seed: int = common.DEFA
     data = StudyData(spark, table_dir, seed)
     model = L.fit(L.decision_tree(), data.train)
     before = L.predict(model, data.test).select("id", F.col("prediction").alias("before"))
-    fpath = _model_path(spark, table_dir, "roundtrip", "features")
-    cpath = _model_path(spark, table_dir, "roundtrip", "classifier")
-    data.model.write().overwrite().save(fpath)
-    model.write().overwrite().save(cpath)
-    features, classifier = PipelineModel.load(fpath), PipelineModel.load(cpath)
+    common.save_models(spark, table_dir, "roundtrip", features=data.model, classifier=model)
+    features, classifier = common.load_models(spark, table_dir, "roundtrip", "features", "classifier")
     test_ids = data.test.select("id")
     recs = common.records(spark, table_dir).join(test_ids, "id", "left_semi")
     after = score_with(features, classifier, recs).select("id", F.col("prediction").alias("after"))
@@ -241,9 +235,8 @@ def chained_model(spark: SparkSession, table_dir: str, seed: int = common.DEFAUL
         L.decision_tree(),
     ]
     model = Pipeline(stages=stages).fit(split.where(F.col("part") == "train"))
-    path = _model_path(spark, table_dir, "chained", "pipeline")
-    model.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
+    common.save_models(spark, table_dir, "chained", pipeline=model)
+    loaded, = common.load_models(spark, table_dir, "chained", "pipeline")
     return loaded.transform(split.where(F.col("part") == "test")).select(
         "id", F.col("labelIndex").cast("double").alias("labelIndex"), "labelName",
         F.col("prediction").cast("double").alias("prediction"))
@@ -270,7 +263,7 @@ def cross_validate(spark: SparkSession, table_dir: str, seed: int = common.DEFAU
     """Three-fold CV of the decision tree grid; the best setting is refit and saved."""
     data = StudyData(spark, table_dir, seed)
     cv_model, labels = _cv(spark, data, "dt", TREE_GRID, {"impurity": "gini"}, seed=seed)
-    cv_model.bestModel.write().overwrite().save(_model_path(spark, table_dir, "cross_validate", "classifier"))
+    common.save_models(spark, table_dir, "cross_validate", classifier=PipelineModel(stages=[cv_model.bestModel]))
     rows = []
     b = best_index(cv_model.avgMetrics)
     for i, (values, m) in enumerate(zip(labels, cv_model.avgMetrics)):
@@ -365,22 +358,22 @@ def record_run(spark: SparkSession, table_dir: str, pred: DataFrame, method: str
         "run_id", "method", "scope", "label", "metric", "value")
 
 
-def run_study(spark: SparkSession, table_dir: str, method: str, seed: int = common.DEFAULT_SEED) -> DataFrame:
-    """Raw flows to a ledger entry: validate, label, split, fit, predict, evaluate, record."""
-    name = f"study_{method}"
-    write_ingest(common.tables(spark, table_dir).netflows,
-                 common.workspace(spark, table_dir, "flows_typed"),
-                 common.workspace(spark, table_dir, "flows_quarantine"))
+def run_study(spark: SparkSession, table_dir: str, method: str, seed: int = common.DEFAULT_SEED,
+              learner: str | None = None) -> DataFrame:
+    """Raw flows to a ledger entry: validate, label, split, fit, predict, evaluate, record.
+
+    ``learner`` trains the model if it isn't the one that the run's ``method`` names.
+    """
+    failures = ingest(common.tables(spark, table_dir).netflows)[1]
+    failures.write.mode("overwrite").parquet(common.workspace(spark, table_dir, "flows_quarantine"))
     data = StudyData(spark, table_dir, seed, non_negative=(method == "nb_ovr"))
-    data.model.write().overwrite().save(_model_path(spark, table_dir, name, "features"))
     data.check_classes()
-    model = L.fit(estimator_for(method, data), data.train)
-    model.write().overwrite().save(_model_path(spark, table_dir, name, "classifier"))
+    model = L.fit(estimator_for(learner or method, data), data.train)
+    common.save_models(spark, table_dir, f"study_{method}", features=data.model, classifier=model)
     run_id = new_run_id(method)
     pred_path = common.workspace(spark, table_dir, "predictions", run_id)
-    L.predict(model, data.test).write.mode("overwrite").parquet(pred_path)
-    pred = spark.read.parquet(pred_path)
-    return record_run(spark, table_dir, pred, method, run_id, label_table(spark, data.model))
+    L.predict(model, data.test).write.parquet(pred_path)
+    return record_run(spark, table_dir, spark.read.parquet(pred_path), method, run_id, label_table(spark, data.model))
 
 
 def study_dt(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -398,6 +391,16 @@ def study_nb(spark: SparkSession, table_dir: str) -> DataFrame:
     return run_study(spark, table_dir, "nb_ovr")
 
 
+def study_mlp(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Whole study with a perceptron whose features are brought to a common scale."""
+    return run_study(spark, table_dir, "mlp", learner="mlp_scaled")
+
+
+def study_nb_binned(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Whole study with naive Bayes over value ranges."""
+    return run_study(spark, table_dir, "nb_binned")
+
+
 def study_ensemble(spark: SparkSession, table_dir: str) -> DataFrame:
     """Score every record with the three stored study models, vote, evaluate, record.
 
@@ -408,10 +411,11 @@ def study_ensemble(spark: SparkSession, table_dir: str) -> DataFrame:
     """
     models = {}
     for method in ("dt", "rf", "nb_ovr"):
-        paths = [_model_path(spark, table_dir, f"study_{method}", part) for part in ("features", "classifier")]
-        if not all(path_exists(spark, p) for p in paths):
-            run_study(spark, table_dir, method).count()
-        models[method] = [PipelineModel.load(p) for p in paths]
+        stored = lambda: common.load_models(spark, table_dir, f"study_{method}", "features", "classifier")
+        if not (found := stored()):
+            run_study(spark, table_dir, method)
+            found = stored()
+        models[method] = found
     features = models["dt"][0]
     other = [m for m, (own, _) in models.items() if _dictionaries(own) != _dictionaries(features)]
     if other:

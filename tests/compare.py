@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("netflows", "captures", "flow_scores", "run_metrics")
+TABLES = ("netflows", "captures", "flow_scores", "run_metrics", "infections")
 
 
 def duck_rows(table_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -3,7 +3,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from flowlab.plans import common, experiments, labelling, studies
+from flowlab.plans import common, detector, experiments, labelling, retraining, studies
+from flowlab.workspace import versions
 from tests.compare import bag
 
 
@@ -77,3 +78,40 @@ def test_all_methods_are_recorded(spark, mid_dir):
     for r in rows:
         kinds.setdefault(r["method"], set()).add((r["scope"], r["label"], r["metric"]))
     assert set(kinds) == {*studies.METHODS, "referee"} and len({frozenset(k) for k in kinds.values()}) == 1
+
+
+def test_retraining_accuracies_and_promotions(spark, small_dir):
+    rows = retraining.retrain_by_capture(spark, small_dir).orderBy("capture_id").collect()
+    assert len(rows) == 11 and rows[0]["accuracy_current"] == rows[0]["accuracy_new"] and not rows[0]["promoted"]
+    assert all(r["promoted"] == (r["accuracy_new"] > r["accuracy_current"]) for r in rows)
+    assert sum((r["accuracy_new"] - r["majority"] - 0.03) * r["test_n"] for r in rows) >= 0
+    assert {b["train_n"] - a["train_n"] - a["test_n"] for a, b in zip(rows, rows[1:])} == {0}
+    published = versions(spark, common.workspace(spark, small_dir, "models", retraining.IN_SERVICE))
+    assert len(published) == 1 + sum(r["promoted"] for r in rows)
+
+
+def test_alarm_thresholds_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    scores, labels = rng.integers(0, 60, 500) / 60, rng.integers(0, 2, 500).astype(float)
+    df = spark.createDataFrame(list(zip(scores.tolist(), labels.tolist())), "probability double, isBot double")
+    budgets = (0.0, 0.01, 0.1, 0.5, 1.0)
+    found = {r["budget"]: r["threshold"] for r in detector.alarm_thresholds(df, budgets, "isBot").collect()}
+    clean = scores[labels == 0]
+    assert found == {b: min(t for t in scores if (clean > t).mean() <= b) for b in budgets}
+
+
+def test_bot_detector_meets_its_budget(spark, mid_dir):
+    rows = detector.study_bot_detector(spark, mid_dir).orderBy("budget").collect()
+    assert [r["budget"] for r in rows] == [0.001, 0.01, 0.05, 0.1]
+    assert rows[2]["recall"] >= 0.6 and rows[2]["false_positive"] <= 0.12
+    assert all(a["recall"] <= b["recall"] and a["threshold"] >= b["threshold"] for a, b in zip(rows, rows[1:]))
+
+
+def test_repeated_study_follows_from_its_accuracies(spark, small_dir):
+    row = experiments.study_repeated(spark, small_dir, methods=("dt", "nb_ovr"), repeats=3).first()
+    folder = common.workspace(spark, small_dir, "repeats")
+    runs = spark.read.parquet(f"{folder}/*").toPandas().pivot(index="seed", columns="method", values="accuracy")
+    gap = runs["dt"] - runs["nb_ovr"]
+    assert len(runs) == 3 and np.allclose([row["accuracy_a"], row["accuracy_b"], row["gain"], row["sd"]],
+                                          [runs["dt"].mean(), runs["nb_ovr"].mean(), gap.mean(), gap.std()], atol=1e-9)
+    assert (row["wins_a"], row["wins_b"]) == ((gap > 0).sum(), (gap < 0).sum())

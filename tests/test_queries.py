@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from flowlab.plans import comparisons, labelling, records, scoring
+from flowlab.plans import comparisons, drift, labelling, records, scoring
 from flowlab.streaming.flows import LABEL_COUNTS_SQL
 from tests.compare import assert_same_rows, bag
 
@@ -41,6 +41,8 @@ CASES = [
     (scoring.referee_vote_n, scoring.REFEREE_VOTE_N_SQL),
     (comparisons.compare_methods_paired, comparisons.COMPARE_METHODS_PAIRED_SQL),
     (comparisons.host_detection, comparisons.HOST_DETECTION_SQL),
+    (comparisons.detection_delay, comparisons.DETECTION_DELAY_SQL),
+    (drift.feature_drift, drift.FEATURE_DRIFT_SQL),
     (scoring.confusion_matrix, scoring.CONFUSION_MATRIX_SQL),
     (scoring.metrics_by_label, scoring.METRICS_BY_LABEL_SQL),
     (scoring.metrics_general, scoring.METRICS_GENERAL_SQL),
@@ -80,8 +82,10 @@ def test_odd_tables(spark):
                      (scoring.metrics_long, scoring.METRICS_LONG_SQL),
                      (records.check_unique_id, records.CHECK_UNIQUE_ID_SQL),
                      (labelling.labelled_set_options, labelling.LABELLED_SET_OPTIONS_SQL),
-                 (comparisons.host_detection, comparisons.HOST_DETECTION_SQL),
-                 (records.host_activity, records.HOST_ACTIVITY_SQL)]:
+                     (comparisons.host_detection, comparisons.HOST_DETECTION_SQL),
+                     (comparisons.detection_delay, comparisons.DETECTION_DELAY_SQL),
+                     (drift.feature_drift, drift.FEATURE_DRIFT_SQL),
+                     (records.host_activity, records.HOST_ACTIVITY_SQL)]:
         assert_same_rows(job(spark, odd), odd, sql)
 
 
