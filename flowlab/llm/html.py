@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -11,19 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from flowlab.llm.common import as_strings, stored
+from flowlab.llm.common import as_strings, free_names, stored
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
     r"|<(?P<raw>script|style|noscript|template|svg|textarea|iframe|title|select)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S | re.I)
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>", re.S | re.I)
 # Tags that don't end a block of text.
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
                     "s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that stand around the text of a page, never for it.
-_AROUND = frozenset("nav aside footer form menu dialog button head".split())
-_CLASS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_AROUND = frozenset("nav aside footer menu dialog button head".split())
+# Elements that aren't judged by what they are called.
+_PLAIN = frozenset("html body article main h1 h2 h3 h4 h5 h6".split())
+_CLASS = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+MAX_DEPTH = 256  # elements nested deeper count as part of the one around them
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 _NOTICE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|"
@@ -33,49 +37,71 @@ _HEADER = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
 
 
 def _around(tag: str, attrs: str, in_article: bool) -> bool:
-    """True for an element that holds no main text, by its tag or by what its attributes say."""
+    """True for an element that holds no main text, by its tag or by what its attributes say.
+
+    An id counts only outside articles and as a whole: many are made from a heading's words.
+    """
     if tag in _AROUND or tag == "header" and not in_article:
         return True
-    if not attrs or tag in ("html", "body", "article", "main"):
+    if not attrs or tag in _PLAIN:
         return False
-    names = " ".join(x.strip("\"'") for x in _CLASS.findall(attrs))
-    return bool(_HIDDEN.search(attrs) or names and (_NOTICE.search(names) or not in_article and _HEADER.search(names)))
+    if _HIDDEN.search(attrs):
+        return True
+    for kind, name in _CLASS.findall(attrs):
+        name = name.strip("\"'")
+        if kind.lower() == "id":
+            found = not in_article and (_NOTICE.fullmatch(name) or _HEADER.fullmatch(name))
+        else:
+            found = _NOTICE.search(name) or not in_article and _HEADER.search(name)
+        if found:
+            return True
+    return False
 
 
 class Page:
     """The text blocks of a page and the boxes (block elements that close) around them."""
 
     def __init__(self, html: str) -> None:
-        self.blocks: list[tuple[str, bool, bool, tuple[int, ...]]] = []  # text, in article, around it, open boxes
+        self.blocks: list[tuple[str, bool, int, tuple[int, ...]]] = []  # text, in article, form, open boxes
         self.hashes: list[int | None] = []  # of each box with text of its own; None in and around an article
-        open_tags: list[tuple[str, int, bool, bool]] = []  # tag, box, around, article
-        content: list[list[str]] = []  # of each box
+        self.article_forms: set[int] = set()
+        open_tags: list[tuple[str, int, bool, bool, bool]] = []  # tag, box, around, article, outermost form
+        boxes: tuple[int, ...] = ()
+        content: list[list[str]] = []  # of each box: its texts and the hashes of the boxes in it
         holds_article: set[int] = set()
+        deep: Counter = Counter()
         pieces: list[str] = []
-        around = article = 0
-        at = 0
+        around = article = at = forms = 0
+        form = -1
 
         def flush() -> None:
             text = " ".join(unescape("".join(pieces)).split())
             pieces.clear()
-            if text:
-                self.blocks.append((text, article > 0, around > 0, tuple(x[1] for x in open_tags if x[1] >= 0)))
-                for _, box, _, _ in () if around else open_tags:
-                    if box >= 0:
-                        content[box].append(text)
+            if text and not around:
+                self.blocks.append((text, article > 0, form, boxes))
+                if boxes:
+                    content[boxes[-1]].append(text)
 
         def close(k: int) -> None:
-            nonlocal around, article
+            nonlocal around, article, form, boxes
             while len(open_tags) > k:
-                tag, box, off, main = open_tags.pop()
+                tag, box, off, main, is_form = open_tags.pop()
                 around -= off
                 article -= main
-                if box >= 0 and content[box] and not article and box not in holds_article:
-                    self.hashes[box] = xxh64_intdigest("\n".join([tag, *content[box]])) >> 1
-                if box >= 0:
-                    content[box] = []
-
-        for m in _TOKEN.finditer(html):
+                form = -1 if is_form else form
+                if box < 0:
+                    continue
+                boxes = boxes[:-1]
+                if content[box]:
+                    own = xxh64_intdigest("\n".join([tag, *content[box]])) >> 1
+                    if not article and box not in holds_article:
+                        self.hashes[box] = own
+                    if boxes:
+                        content[boxes[-1]].append(str(own))
+                content[box] = []
+
+        last = html.rfind(">") + 1  # no tag ends after it
+        for m in _TOKEN.finditer(html, 0, last):
             pieces.append(html[at:m.start()])
             at = m.end()
             tag = m["tag"]
@@ -89,6 +115,9 @@ class Page:
             if tag not in _INLINE:
                 flush()
             if m["end"]:
+                if deep[tag]:
+                    deep[tag] -= 1
+                    continue
                 k = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == tag), None)
                 if k is not None:
                     flush()
@@ -97,31 +126,49 @@ class Page:
                 flush()
                 if tag in ("p", "li") and open_tags and open_tags[-1][0] == tag:  # they end where the next begins
                     close(len(open_tags) - 1)
-                off, main = _around(tag, m["attrs"], article > 0), tag in ("article", "main")
+                if len(open_tags) >= MAX_DEPTH:
+                    deep[tag] += 1
+                    continue
+                off, main, is_form = _around(tag, m["attrs"], article > 0), tag in ("article", "main"), tag == "form" and form < 0
                 box = -1
                 if tag not in ("html", "body", "p", "li"):
                     box = len(self.hashes)
                     self.hashes.append(None)
                     content.append([])
-                open_tags.append((tag, box, off, main))
+                    boxes += (box,)
+                if is_form:
+                    form, forms = forms, forms + 1
+                open_tags.append((tag, box, off, main, is_form))
                 if main:
-                    holds_article.update(x[1] for x in open_tags)
+                    holds_article.update(boxes)
+                    self.article_forms.add(form)
                 around += off
                 article += main
         pieces.append(html[at:])
         flush()
         close(0)
 
-    def parts(self) -> list[tuple[str, list[int]]]:
-        """The blocks of the article, or of the page if it has none, joined where the same boxes stand around them.
+    def main_blocks(self) -> list[tuple[str, tuple[int, ...]]]:
+        """The blocks of the articles, or of the whole page if these hold less than a quarter of its text.
 
-        Each part comes with the hashes of its boxes.
+        Forms are left out, but not one that stands around an article or, on a
+        page without any, around most of the text: some sites put a whole page into one.
         """
-        has_article = any(main for _, main, _, _ in self.blocks)
+        sizes: Counter = Counter()
+        for text, _, form, _ in self.blocks:
+            sizes[form] += len(text)
+        whole = sizes.total()
+        pages = {-1} | self.article_forms | {f for f, n in sizes.items() if not self.article_forms and 2 * n > whole}
+        shown = [x for x in self.blocks if x[2] in pages]
+        article = [x for x in shown if x[1]]
+        if 4 * sum(len(x[0]) for x in article) >= sum(len(x[0]) for x in shown):
+            shown = article
+        return [(text, boxes) for text, _, _, boxes in shown]
+
+    def parts(self) -> list[tuple[str, list[int]]]:
+        """The main blocks, joined where the same boxes stand around them, with the hashes of these boxes."""
         found: list[tuple[list[str], list[int]]] = []
-        for text, main, around, boxes in self.blocks:
-            if around or has_article and not main:
-                continue
+        for text, boxes in self.main_blocks():
             own = [h for k in boxes if (h := self.hashes[k]) is not None]
             if not found or found[-1][1] != own:
                 found.append(([], own))
@@ -167,10 +214,11 @@ def site_templates(boxes: DataFrame, min_pages: int = 10) -> DataFrame:
 def main_text(pages: DataFrame, html_column: str = "html", url_column: str = "url", min_pages: int = 10) -> DataFrame:
     """``pages`` with ``text`` and ``n_chars``, its code points.
 
-    The text is the article's, block by block, without menus, headers, footers,
-    adverts, forms, comments and boxes that recur on ``min_pages`` different
-    pages of the host. What stands in an article is never judged by recurrence:
-    many pages of a site may quote the same paragraph. Null, empty and text-free
+    The text is the article's, or the page's if it has none to speak of, block by
+    block, without menus, headers, footers, adverts, forms, comments and boxes
+    that recur on ``min_pages`` different pages of the host. What stands in an
+    article is never judged by recurrence: many pages of a site may quote the
+    same paragraph. Null, empty and text-free
     pages give an empty text; elements left open end with the page; pages
     without a host share one. Columns named text or n_chars are replaced.
     """
@@ -183,10 +231,12 @@ def main_text(pages: DataFrame, html_column: str = "html", url_column: str = "ur
     # Each is stored before the join that uses it, so that Spark can split the join where one host has very many pages.
     boxes = stored(page_boxes(pages, html_column, url_column))
     templates = stored(site_templates(boxes, min_pages))
+    own_host, own_page, template, found, host = free_names(pages, "own_host", "own_page", "template", "found", "host")
     known = stored(boxes.where("inside").join(templates, ["host", "box"]).groupBy("host", "page").agg(
-        F.collect_list("box").alias("template"))).toDF("_host", "_page", "_template")
-    parts = pages.withColumn("_read", read(F.col(html_column))).withColumn("_of", host_of(F.col(url_column)))
-    joined = parts.join(known, (F.col("_of") == F.col("_host")) & (F.col("_read.page") == F.col("_page")), "left")
-    kept = F.filter("_read.parts", lambda x: F.col("_template").isNull() | ~F.arrays_overlap(x["boxes"], F.col("_template")))
-    out = joined.withColumn("text", F.array_join(F.transform(kept, lambda x: x["text"]), "\n"))
-    return out.drop("_read", "_of", "_host", "_page", "_template").withColumn("n_chars", F.length("text").cast("long"))
+        F.collect_list("box").alias("template"))).toDF(own_host, own_page, template)
+    parts = pages.withColumn(found, read(F.col(html_column))).withColumn(host, host_of(F.col(url_column)))
+    joined = parts.join(known, (F.col(host) == F.col(own_host)) & (F.col(f"{found}.page") == F.col(own_page)), "left")
+    kept = F.filter(f"{found}.parts", lambda x: F.col(template).isNull() | ~F.arrays_overlap(x["boxes"], F.col(template)))
+    text = F.array_join(F.transform(kept, lambda x: x["text"]), "\n")
+    others = [c for c in pages.columns if c not in ("text", "n_chars")]
+    return joined.select(*others, text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -90,7 +90,7 @@ def nearest(vectors: DataFrame, queries: Column, id_column: str = "vec_id", vect
     is in a tree; a query goes to all trees and to no vector of its own id. Rows
     with a null id, and vectors that are null, empty, zero or not finite, take no
     part, nor do those whose length isn't the usual one. Copies under other ids
-    are neighbours like any others. ``normal`` sets the stopping test: 2.33
+    are neighbours like any others, and so is each row that repeats an id. ``normal`` sets the stopping test: 2.33
     misses about one neighbour in a hundred.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("v"),

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from flowlab.llm import html, neighbours, warc
@@ -38,6 +40,35 @@ def test_a_section_template_goes_however_large_the_host(spark):
     assert {r["page_id"]: r["text"] for r in out} == {k: f"Story {k}" for k in range(3000)}
 
 
+STORY = "Several words of a story that goes on. " * 5
+
+
+@pytest.mark.parametrize("page,want", [
+    (f'<article><h2 id="related-work">Related</h2><section id="search-methods"><p>{STORY}</p></section></article>', f"Related\n{STORY}"),
+    (f'<body><form id="aspnetForm"><div><p>{STORY}</p></div><button>Go</button></form></body>', STORY),
+    (f'<body><form><article><p>{STORY}</p></article></form><div>x</div></body>', STORY),
+    (f'<article><p>Teaser</p></article><div class="story"><p>{STORY}</p></div>', f"Teaser\n{STORY}"),
+    (f'<article><p>{STORY}</p><form><p>Subscribe</p></form><div class="comments"><p>First</p></div></article>', STORY),
+    ("<div>" * 400 + "<nav>Menu</nav>" + STORY + "</div>" * 400 + "<p>End", f"Menu {STORY.strip()}\nEnd")])
+def test_articles_stay_whole(page, want):
+    assert "\n".join(text for text, _ in html.Page(page).parts()).split() == want.split()
+
+
+@pytest.mark.parametrize("part", ["<div>a", "<p>a", "<div ", "<a href='", "<div><p>x</div>"])
+def test_long_broken_pages_take_seconds(part):
+    start = time.monotonic()
+    html.Page(part * (1_000_000 // len(part))).parts()
+    assert time.monotonic() - start < 30
+
+
+def test_page_columns_of_any_name_stay(spark):
+    names = ["_host", "_page", "_read", "_of", "_template", "host", "own_page", "found", "n_chars"]
+    pages = spark.createDataFrame([("http://a/", f"<p>{STORY}</p>", *range(9))], "url string, html string, " + ", ".join(f"{n} int" for n in names))
+    row = html.main_text(pages).first()
+    assert row.asDict() == {"url": "http://a/", "html": f"<p>{STORY}</p>", **{n: k for k, n in enumerate(names[:8])},
+                            "text": STORY.strip(), "n_chars": len(STORY.strip())}
+
+
 def test_archives_round_trip(spark):
     rows = [(1, "http://a", "<p>é</p>"), (2, "http://b", "<p>é</p>"), (3, None, None), (4, "c\r\nd", ""), (None, "n", "<p>é</p>"),
             (5, "e", "line\r\n\r\nWARC/1.1\r\n"), (6, "f", "x" * 300_000)]
