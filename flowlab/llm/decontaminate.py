@@ -52,6 +52,10 @@ class ItemIndex:
                  seed: int = 11) -> None:
         self.share = share
         self.items = [(i, w) for i, w in items if len(w) >= MIN_WORDS]
+        self.short: dict[int, dict[tuple[str, ...], list[int]]] = {}  # by length and words; these must stand in a text exactly
+        for i, w in items:
+            if 0 < len(w) < MIN_WORDS:
+                self.short.setdefault(len(w), {}).setdefault(tuple(w), []).append(i)
         self.symbols = {w: k for k, w in enumerate(sorted({w for _, x in self.items for w in x}), 1)}
         self.coded = [np.array([self.symbols[w] for w in x], np.int64) for _, x in self.items]
         rng = np.random.default_rng(seed)
@@ -97,9 +101,18 @@ class ItemIndex:
             at += ((symbol * walk[step]) >> np.uint64(63)).astype(np.int64)
         return keys
 
+    def search_short(self, text: str) -> list[tuple[int, int, int, int]]:
+        """Each item under ``MIN_WORDS`` words whose very words stand in the text, at their first place."""
+        words, found = words_of(text) if self.short else [], {}
+        for n, items in self.short.items():
+            for at, run in enumerate(zip(*(words[k:] for k in range(n)))):
+                for i in items.get(run, ()):
+                    found.setdefault(i, (i, at, n, 0))
+        return list(found.values())
+
     def search(self, texts: list[str]) -> list[list[tuple[int, int, int, int]]]:
         """For each text, (item_id, first word, item's words, edits) of each item that stands in it."""
-        out: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
+        out = [self.search_short(t) for t in texts]
         if not self.items:
             return out
         blank = np.zeros(max(steps for _, _, steps, _ in self.classes) + 1, np.int64)
@@ -145,8 +158,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
     are embedded wherever enough of any item's word triples stand together,
     which no true match lacks; a candidate is then compared exactly. Items go to
     every task, ``items_at_once`` of them at a time, so a larger benchmark means
-    more passes, not more memory. Items under six words, null and empty texts
-    match nothing. Repeated rows are searched like any others.
+    more passes, not more memory. Items under six words must stand in the document
+    exactly. Null and empty texts, and items without a word, match nothing. Repeated rows are searched like any others.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     items = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("long"), "text")
@@ -174,7 +187,13 @@ def _search_column(index: ItemIndex):
     return search
 
 
-def drop_leaked(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", share: float = 0.2) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; all others, null texts too, stay as they are."""
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", share: float = 0.2,
+                least_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item; all others, null texts too, stay as they are.
+
+    Items of fewer than ``least_words`` words drop no document: so few words in a
+    row stand in many texts that never saw the benchmark. ``leaks`` reports them.
+    """
     found = leaks(docs.where(F.col("doc_id").isNotNull()), benchmark, text_column=text_column, share=share)
+    found = found.where(F.col("item_words") >= least_words)
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from flowlab.llm.common import as_strings, stored
+from flowlab.llm.common import as_strings, free_names, stored
 
 _UNIT = re.compile(r"[^.!?\n]+[.!?]*\s*|[.!?\n]+\s*")
 _BASE = 0x9E3779B97F4A7C15
@@ -151,15 +151,17 @@ def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     as a whole becomes empty; its row stays. Rows with a null id are left alone
     and are no source of repeats. Rows that share an id are cut alike.
     """
+    docs = docs.drop("cut_lines")
+    own_id, numbers = free_names(docs, "own_id", "numbers")
     known = docs.where(F.col(id_column).isNotNull())
     hits = repeated_windows(known, id_column, text_column, window_words).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("number")).alias("_windows")).withColumnRenamed("doc_id", "_id")
+        F.sort_array(F.collect_set("number"))).toDF(own_id, numbers)
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, numbers: pa.Array) -> pa.Array:
         return pa.array([t if t is None or not at else cut_runs(t, at, window_words)
                          for t, at in zip(texts.to_pylist(), numbers.to_pylist())], pa.string())
 
-    joined = docs.join(hits, docs[id_column] == hits["_id"], "left").drop("_id")
-    return joined.withColumn(text_column, cut(F.col(text_column), F.col("_windows"))).withColumn(
-        "cut_lines", F.coalesce(F.size("_windows"), F.lit(0))).drop("_windows")
+    joined = docs.join(hits, F.col(id_column) == F.col(own_id), "left")
+    return joined.withColumn(text_column, cut(F.col(text_column), F.col(numbers))).select(
+        *docs.columns, F.coalesce(F.size(numbers), F.lit(0)).alias("cut_lines"))
