@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from flowlab.functions.labels import DEFAULT_CLASS_PATTERNS, class_patterns, collapse_label, usable_pattern
 from flowlab.operators.dictionaries import Dictionaries
 from flowlab.operators.features import (
-    CONTINUOUS_FEATURES,
     INDEXED_COLUMNS,
     assemble_sparse,
     build_labelled_set,
