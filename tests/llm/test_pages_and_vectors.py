@@ -109,3 +109,33 @@ def test_nearest_vectors_match_brute_force(spark):
     assert hits >= 0.9 * 200
     assert neighbours.nearest(vectors.limit(0), F.lit(True)).count() == 0
     assert neighbours.nearest(vectors.where("vec_id < 3"), F.lit(True)).count() == 6
+
+
+def test_neighbours_among_many_copies(spark):
+    rng = np.random.default_rng(5)
+    data = [(k, [1.0, 2.0, 3.0, 4.0] if k % 3 == 0 else rng.normal(size=4).tolist()) for k in range(900)]
+    vectors = spark.createDataFrame(data + data[:50], "vec_id long, embedding array<double>")  # some rows come twice
+    out = neighbours.nearest(vectors, F.col("vec_id") % 100 == 0, rows_per_tree=100)
+    found: dict[int, list] = {}
+    for r in out.orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    x, hits = np.array([v for _, v in data]), 0
+    for q, own in found.items():
+        gap = ((x - x[q]) ** 2).sum(axis=1)
+        want = [k for k in np.lexsort((np.arange(900), gap)) if k != q][:10]
+        assert own == want or q % 3
+        hits += len(set(want) & set(own))
+    assert len(found) == 9 and hits >= 0.9 * 90
+
+
+def test_far_cells_are_not_visited():
+    rng = np.random.default_rng(6)
+    centres = 20 * rng.normal(size=(64, 32))
+    data = (centres[:, None] + rng.normal(size=(64, 100, 32))).reshape(-1, 32)
+    points = data @ neighbours.projection(32, 8)
+    cells = neighbours.Cells(points, 6).of(points)
+    assert np.bincount(cells, minlength=64).min() > 50
+    low, high = (np.array([f(points[cells == c], axis=0) for c in range(64)]) for f in (np.min, np.max))
+    bound = np.sort(((data[::100, None] - data) ** 2).sum(axis=2), axis=1)[:, 10]
+    near = neighbours.box_distances(points[::100], low, high) <= neighbours.chi_square_quantile(8, 2.33) * bound[:, None]
+    assert near.mean() < 0.5
