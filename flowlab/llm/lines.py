@@ -124,7 +124,9 @@ def repeated_windows(docs: DataFrame, id_column: str, text_column: str, window_w
     each fingerprint brings the windows on either side of it, and of these the
     ones that stand twice are repeats. Both lists of what repeats are stored
     before the join that uses them, so that Spark can split a join on a passage
-    that very many documents share.
+    that very many documents share. Windows count as equal if both the window
+    hash and the fingerprint are, 128 bits in all, so that no two of the many
+    windows of a large corpus are taken for each other by chance.
     """
     marks = stored(docs.select(F.col(id_column).alias("doc_id"), F.explode(
         fingerprint_column(F.col(text_column), window_words)).alias("x")).select("doc_id", "x.*"))
@@ -133,11 +135,11 @@ def repeated_windows(docs: DataFrame, id_column: str, text_column: str, window_w
     common = stored(marks.groupBy("mark").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.max(loops).alias("loops"))
                     .where("a != b or loops").select("mark"))
     near = marks.join(common, "mark", "left_semi").select(
-        "doc_id", F.col("number").alias("start"), F.posexplode("windows").alias("k", "window")).select(
-        "doc_id", "window", (F.col("start") + F.col("k")).alias("number"))
-    first = stored(near.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                   .where("first != last").select("window", "first"))
-    return near.join(first, "window").where(place != F.col("first")).select("doc_id", "number")
+        "doc_id", "mark", F.col("number").alias("start"), F.posexplode("windows").alias("k", "window")).select(
+        "doc_id", "mark", "window", (F.col("start") + F.col("k")).alias("number"))
+    first = stored(near.groupBy("mark", "window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                   .where("first != last").select("mark", "window", "first"))
+    return near.join(first, ["mark", "window"]).where(place != F.col("first")).select("doc_id", "number")
 
 
 def drop_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
