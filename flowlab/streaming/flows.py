@@ -5,8 +5,9 @@ declared all-text schema. Each micro-batch is merged into its output table by
 flow id: rows whose id the table already holds are left out, and the rest is
 appended. So a redelivered record is recognised however late it comes, and the
 stream keeps no state of its own that grows with every record seen. Tables are
-partitioned by capture, and a merge reads only the ids of the captures that
-the batch touches.
+partitioned by capture, and a merge reads only ids of the captures that the batch
+touches, between its smallest and its largest id. Collectors number records in
+turn, so Parquet's statistics skip most files written by earlier batches.
 
 A batch that is replayed, after a failure or with a new checkpoint folder,
 finds its rows in place: no record is lost or written twice.
@@ -46,9 +47,10 @@ def _merge_new(rows: DataFrame, path: str, keys: tuple[str, ...], by_capture: bo
     """Append the rows whose keys the table at ``path`` lacks."""
     spark, rows = rows.sparkSession, rows.dropDuplicates(list(keys))
     if path_exists(spark, path):
-        known = spark.read.schema(rows.schema).parquet(path)
-        if by_capture:  # a handful of sessions at a time
-            touched = [r[0] for r in rows.select("capture_id").distinct().collect()]
+        captures = F.collect_set("capture_id") if by_capture else F.lit(None)  # a handful of sessions at a time
+        first, last, touched = rows.agg(F.min(keys[0]), F.max(keys[0]), captures).first()
+        known = spark.read.schema(rows.schema).parquet(path).where(F.col(keys[0]).between(first, last))
+        if by_capture:
             known = known.where(F.col("capture_id").isin(touched) | F.col("capture_id").isNull())
         rows = rows.join(known.select(*keys), list(keys), "left_anti").select(rows.columns)
     writer = rows.write.mode("append")

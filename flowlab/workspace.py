@@ -32,6 +32,15 @@ def shared_root(spark: SparkSession) -> str:
     return checkpoint.rstrip("/") + "/flowlab"
 
 
+def run_folder(spark: SparkSession) -> str:
+    """Folder for tables that this application writes between two steps of a job.
+
+    Results may still read them, so nothing here is deleted on its own. Once the
+    application has ended and its results are saved, the whole folder can go.
+    """
+    return f"{shared_root(spark)}/runs/{spark.sparkContext.applicationId}"
+
+
 def dataset_root(spark: SparkSession, table_dir: str) -> str:
     """Folder for artefacts derived from the tables in ``table_dir``.
 
