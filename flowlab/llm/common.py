@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlab.workspace import ensure_checkpoint_dir, shared_root
+from flowlab.workspace import ensure_checkpoint_dir, run_folder
 
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
@@ -23,7 +23,7 @@ def saved(df: DataFrame) -> DataFrame:
 
 def stored(df: DataFrame) -> DataFrame:
     """Like ``saved``, as a compressed table: for rows that are many beside the input."""
-    place = f"{shared_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    place = f"{run_folder(df.sparkSession)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(place)
     return df.sparkSession.read.parquet(place)
 
