@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowlab.llm import decontaminate, jobs, lines, packing, quality, simhash
 from flowlab.llm.common import read_table
-from flowlab.workspace import shared_root
+from flowlab.workspace import run_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a table folder; each stage's result is written before the next reads it."""
-    folder = f"{shared_root(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = f"{run_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
     for k, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{k}")
