@@ -12,6 +12,7 @@ from flowlab.streaming.flows import _trigger, read_flow_stream
 from flowlab.workspace import publish, versions, withdraw
 
 ALARM_KEYS = ("run_id", "host", "hour")
+_ARRIVED = {"flows": "flow_id long, host string, hour timestamp_ntz", "predictions": "flow_id long, run_id string, prediction double"}
 _COUNTS = "run_id string, host string, hour timestamp_ntz, flows long, bot_flows long"
 
 # The alarms after everything has arrived, as reference SQL (DuckDB).
@@ -29,22 +30,34 @@ def start_host_alarms(spark: SparkSession, flows: str, scores: str, output: str,
                       available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Keep the alarms of every run, host and hour up to date in ``output`` (read them with ``current_alarms``).
 
-    A prediction and its flow meet in a stream-stream join, in whatever order
-    they come, and copies of either count once however late they are. So the
-    stream's state holds every flow and prediction; on a cluster keep it in
-    Spark's RocksDB state store. Each batch writes the counts it adds under its
-    own number: a batch that is replayed after a failure replaces them.
+    A prediction and its flow may come in any order, and copies of either count
+    once however late they are. So every flow and prediction is kept, as narrow
+    tables with one folder for each batch. A batch counts the pairs that it
+    completes: those of which either side came for the first time. It reads
+    earlier rows only between its smallest and its largest flow id; collectors
+    number records in turn, so Parquet's statistics skip most of them. A batch that
+    is replayed after a failure replaces its own folders.
     """
     records = read_flow_stream(spark, flows).select(
         "flow_id", F.col("SrcAddr").alias("host"), F.date_trunc("hour", parse_start_time("StartTime")).cast("timestamp_ntz").alias("hour"))
-    records = records.where("hour is not null").dropDuplicates(["flow_id"])
-    predictions = spark.readStream.schema(FLOW_SCORES_SCHEMA).parquet(scores).select(
-        "run_id", F.col("flow_id").alias("scored"), "prediction").dropDuplicates(["run_id", "scored"])
+    predictions = spark.readStream.schema(FLOW_SCORES_SCHEMA).parquet(scores).select("flow_id", "run_id", "prediction")
+    arrived = records.where("hour is not null").withColumn("scored", F.lit(False)).unionByName(
+        predictions.withColumn("scored", F.lit(True)), allowMissingColumns=True)
     published: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        known = {}
+        for kind, columns in _ARRIVED.items():
+            rows = batch.where(F.col("scored") == (kind == "predictions")).select(*[c.split()[0] for c in columns.split(", ")])
+            rows.write.mode("overwrite").parquet(f"{output}/{kind}/batch={batch_id}")
+            known[kind] = spark.read.schema(f"{columns}, batch long").parquet(f"{output}/{kind}")
+        own = known["flows"].select("flow_id", "batch").union(known["predictions"].select("flow_id", "batch")).where(F.col("batch") == batch_id)
+        ids = F.col("flow_id").between(*own.agg(F.min("flow_id"), F.max("flow_id")).first())
+        first = {kind: rows.where(ids & (F.col("batch") <= batch_id)).groupBy(*[c for c in rows.columns if c != "batch"]).agg(
+            F.min("batch").alias(f"{kind}_since")) for kind, rows in known.items()}
+        pairs = first["predictions"].join(first["flows"], "flow_id").where(F.greatest("predictions_since", "flows_since") == batch_id)
         as_bot = F.count(F.when(F.col("prediction") == bot_index, 1))
-        batch.groupBy(*ALARM_KEYS).agg(F.count(F.lit(1)).alias("flows"), as_bot.alias("bot_flows")).write.mode("overwrite").parquet(
+        pairs.groupBy(*ALARM_KEYS).agg(F.count(F.lit(1)).alias("flows"), as_bot.alias("bot_flows")).write.mode("overwrite").parquet(
             f"{output}/counts/batch={batch_id}")
         added = spark.read.schema(_COUNTS).parquet(f"{output}/counts")
         totals = added.groupBy(*ALARM_KEYS).agg(F.sum("flows").alias("flows"), F.sum("bot_flows").alias("bot_flows"))
@@ -53,8 +66,7 @@ def start_host_alarms(spark: SparkSession, flows: str, scores: str, output: str,
         if len(published) > 2:  # the one before the newest may still be read
             withdraw(spark, published.pop(0))
 
-    joined = predictions.join(records, F.col("scored") == F.col("flow_id"))
-    return _trigger(joined.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now, interval).start()
+    return _trigger(arrived.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
 def current_alarms(spark: SparkSession, output: str) -> DataFrame:

@@ -79,3 +79,14 @@ def test_host_alarms_rise_and_fall_across_restarts(spark, tmp_path):
         seen.append([tuple(r) for r in current_alarms(spark, str(tmp_path / "out")).collect()])
     hour = ("r", "10.0.0.1", datetime.datetime(2026, 3, 2, 2))
     assert seen == [[(*hour, 1, 1)], [], [(*hour, 5, 3)]]
+
+
+def test_host_alarms_keep_no_rows_in_the_streams_state(spark, tmp_path):
+    # Made-up flows and predictions, delivered again in every round. State would grow with all that ever arrived.
+    flows, scores, out, checkpoint = (str(tmp_path / x) for x in ("flows", "scores", "out", "ck"))
+    for _ in range(3):
+        spark.createDataFrame([_flow(k) for k in (1, 2, 3)], NETFLOW_SCHEMA).write.mode("append").parquet(flows)
+        spark.createDataFrame([("r", "dt", k, 1.0, T) for k in (1, 2)], FLOW_SCORES_SCHEMA).write.mode("append").parquet(scores)
+        start_host_alarms(spark, flows, scores, out, checkpoint).awaitTermination()
+        assert [tuple(r)[3:] for r in current_alarms(spark, out).collect()] == [(2, 2)]
+    assert os.path.isdir(checkpoint + "/offsets") and not os.path.exists(checkpoint + "/state")
