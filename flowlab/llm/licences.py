@@ -83,23 +83,41 @@ def word_list(text: Column) -> Column:
 
 
 def telling_words(least_similar: float) -> list[str]:
-    """The longest words of the templates, of five letters at least.
+    """The longest words of the templates, as many as it takes.
 
-    Without them, less than ``least_similar`` of a template is left, or short
-    words only. So a text that lacks them all shares with a template just what
-    may stand anywhere.
+    Without them, less than ``least_similar`` of each template is left. So a text
+    that lacks them all can't contain that much of one.
     """
     telling: set[str] = set()
     for text in [*(text for _, text in TEMPLATES), *(text.replace("{}", "") for text in NAMINGS)]:
         words = re.findall(r"[^\W_]+(?:[.-][^\W_]+)*", text.lower())
         parts = {(w,) for w in words} | set(zip(words, words[1:]))
         for word in sorted(set(words), key=lambda w: (-len(w), w)):
-            if len(word) < 5 or sum(telling.isdisjoint(x) for x in parts) < least_similar * max(len(parts), 3):
+            if sum(telling.isdisjoint(x) for x in parts) < least_similar * max(len(parts), 3):
                 break
             telling.add(word)
     return sorted(telling)
 
 
+def may_be_licence(words: Column, least_similar: float) -> Column:
+    """False only for paragraphs that can't be as similar as ``least_similar`` to any template or way to name a licence.
+
+    A long paragraph has to contain a telling word. One that is shorter than a
+    template may lie within it without any, as "CC BY 4.0" does; then that share of
+    its words and word pairs is known. An unknown word makes half a pair unknown at least.
+    """
+    texts = [word_set(text.replace("{}", "")) for text in [*(text for _, text in TEMPLATES), *NAMINGS]]
+    known = F.size(F.array_intersect(words, F.array(*map(F.lit, sorted(set().union(*texts))))))
+    own = F.size(F.array_distinct(words))
+    unknown = 1.5 * (own - known)
+    within = (own <= max(map(len, texts))) & (known > 1) & (unknown <= (1 - least_similar) * (own + F.size(words) - 1))
+    return F.arrays_overlap(words, F.array(*map(F.lit, telling_words(least_similar)))) | within
+
+
+def word_set(text: str) -> set[str]:
+    return set(re.findall(r"[^\W_]+(?:[.-][^\W_]+)*", text.lower()))
+
+
 def with_phrases(rows: DataFrame) -> DataFrame:
     """``rows`` with ``grams``: runs of one to three words, a ``*`` for any word that no template or way to name a licence has.
 
@@ -204,7 +222,9 @@ def fit_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     licence = 1 - F.get(vector_to_array("probability"), F.lit(0))
     edge = model.transform(rows.where(aside)).agg(F.percentile_approx(licence, 0.99)).first()[0]
     namings = texts.where(F.col("family") == UNKNOWN).collect()
-    templates = texts.where(F.col("family") != UNKNOWN).groupBy("family").agg(F.collect_list("parts").alias("templates")).withColumn(
+    templates = texts.where(F.col("family") != UNKNOWN).groupBy("family").agg(F.collect_list("parts").alias("own"))
+    # One row: the templates of each family, in the order of ``families``.
+    templates = templates.agg(F.transform(F.sort_array(F.collect_list(F.struct("family", "own"))), lambda x: x["own"]).alias("templates")).withColumn(
         "namings", F.array(*[F.array(*map(F.lit, r["parts"])) for r in namings]))
     return LicenceModel(features, model, families, max(edge or 0.0, 0.5), templates)
 
@@ -213,12 +233,12 @@ def licence_paragraphs(docs: DataFrame, model: LicenceModel, id_column: str = "d
                        least_similar: float = 0.5) -> DataFrame:
     """(doc_id, paragraph, family, probability, similarity, statement): one row for each licence paragraph.
 
-    Paragraphs are lines, counted from 0. All are classified but those without any
-    word that tells a licence from other text (see ``telling_words``).
+    Paragraphs are lines, counted from 0. All are classified but those that can't
+    be similar enough to any template (see ``may_be_licence``).
     Reported are those whose probability of being a licence is above the
-    calibrated threshold. The family is the likeliest one, if the paragraph
-    contains ``least_similar`` of the words and word pairs of one of its
-    templates, or is contained in one to that share; else it is ``unknown`` if it
+    calibrated threshold. The family is the likeliest of those with a template of
+    whose words and word pairs the paragraph contains ``least_similar``, or which
+    contains it to that share; if there is none, it is ``unknown`` if the paragraph
     is as similar to one of the ways to name a licence, and left out if not.
     Null and empty texts have no paragraphs; repeated rows and null ids are
     scanned like any others.
@@ -227,19 +247,18 @@ def licence_paragraphs(docs: DataFrame, model: LicenceModel, id_column: str = "d
     lines = rows.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "statement"))
     # Exploded, the words are found once, not again in each expression that uses them.
     lines = lines.select("*", F.explode(F.array(word_list(F.col("statement")))).alias("words")).where(F.size("words") > 0)
-    near = F.arrays_overlap("words", F.array(*map(F.lit, telling_words(least_similar))))
-    scored = model.classifier.transform(model.features.transform(with_phrases(lines.where(near))))
+    near = lines.where(may_be_licence(F.col("words"), least_similar))
+    scored = model.classifier.transform(model.features.transform(with_phrases(near)))
     scored = scored.withColumn("chances", vector_to_array("probability"))
     best = scored.withColumn("probability", 1 - F.get("chances", F.lit(0))).where(F.col("probability") > model.threshold)
-    families = F.slice("chances", 3, len(model.families))
-    likeliest = F.array_position(families, F.array_max(families)).cast("int")
-    best = best.withColumn("likeliest", F.element_at(F.array(*map(F.lit, model.families[2:])), likeliest))
-    # One row for each family.
-    best = best.join(F.broadcast(model.templates), best["likeliest"] == model.templates["family"], "left").drop("family")
-    parts = F.array_distinct(n_grams(F.col("words"), 2))
-    share = lambda t: F.size(F.array_intersect(t, parts)) / F.greatest(F.least(F.size(t), F.size(parts)), F.lit(3))
-    similar = lambda column: F.coalesce(F.array_max(F.transform(column, share)), F.lit(0.0))
-    best = best.withColumns({"similarity": similar("templates"), "named": similar("namings")})
-    known = F.col("similarity") >= least_similar
-    family = F.when(known, F.col("likeliest")).otherwise(UNKNOWN)
-    return best.where(known | (F.col("named") >= least_similar)).select("doc_id", "paragraph", family.alias("family"), "probability", "similarity", "statement")
+    best = best.crossJoin(F.broadcast(model.templates)).select("*", F.explode(F.array(F.array_distinct(n_grams(F.col("words"), 2)))).alias("parts"))
+    share = lambda t: F.size(F.array_intersect(t, F.col("parts"))) / F.greatest(F.least(F.size(t), F.size("parts")), F.lit(3))
+    similar = lambda templates: F.coalesce(F.array_max(F.transform(templates, share)), F.lit(0.0))
+    best = best.withColumns({"similar": F.transform("templates", similar), "named": similar(F.col("namings"))})
+    fitting = F.zip_with(F.slice("chances", 3, len(model.families)), "similar", lambda chance, x: F.when(x >= least_similar, chance))
+    best = best.withColumn("likeliest", F.coalesce(F.array_position(fitting, F.array_max(fitting)), F.lit(0)).cast("int"))
+    known = F.col("likeliest") > 0
+    family = F.get(F.array(*map(F.lit, [UNKNOWN, *model.families[2:]])), F.col("likeliest"))
+    similarity = F.when(known, F.get("similar", F.col("likeliest") - 1)).otherwise(F.array_max("similar"))
+    return best.where(known | (F.col("named") >= least_similar)).select(
+        "doc_id", "paragraph", family.alias("family"), "probability", similarity.alias("similarity"), "statement")

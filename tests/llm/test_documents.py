@@ -217,7 +217,7 @@ def licence_rows(spark):
              (104, prose(rng, 20) + "\nAvailable under CC BY 4.0"), (105, "GPLv3 or later"), (106, "Dual MIT/Apache-2.0"),
              (107, 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE '
                    "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."),
-             (108, "Es gilt eine eigene Lizenz " + prose(rng, 20).replace("\n", " ")), *ODD,
+             (108, "Es gilt eine eigene Lizenz " + prose(rng, 20).replace("\n", " ")), (109, "CC BY 4.0"), *ODD,
              *((200 + k, text) for k, (text, _) in enumerate(TITLES))]
     docs = table(spark, rows)
     return licences.licence_paragraphs(docs, licences.fit_licences(docs)).collect()
@@ -226,7 +226,7 @@ def licence_rows(spark):
 def test_licence_families(licence_rows):
     # A driving licence is none for a text; a licence that isn't named is unknown.
     found = {(r["doc_id"], r["paragraph"]): r["family"] for r in licence_rows if r["doc_id"] is None or r["doc_id"] < 200}
-    assert found == {(100, 2): "mit", (101, 0): "apache", (102, 0): "cc-by-nc", (104, 2): "cc-by", (105, 0): "gpl", (106, 0): "mit-or-apache", (107, 0): "mit", (108, 0): "unknown"}
+    assert found == {(100, 2): "mit", (101, 0): "apache", (102, 0): "cc-by-nc", (104, 2): "cc-by", (105, 0): "gpl", (106, 0): "mit-or-apache", (107, 0): "mit", (108, 0): "unknown", (109, 0): "cc-by"}
 
 
 def test_licence_titles(licence_rows):
