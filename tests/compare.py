@@ -53,3 +53,11 @@ def assert_same_rows(df, table_dir: str, sql: str, check_columns: bool = True) -
 def bag(df) -> list[tuple]:
     """Rows of ``df`` as a sorted list of normalised tuples (NaN made comparable)."""
     return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
+
+
+def dealt_before_aggregation(df, column: str) -> bool:
+    """Whether rows of every file scan that reads ``column`` are exchanged before a first aggregation of them."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    scans = [k for k, line in enumerate(lines) if "Scan " in line and f"{column}#" in line]
+    steps = [next(s for line in reversed(lines[:k]) for s in ("Exchange", "Aggregate") if s in line) for k in scans]
+    return bool(steps) and set(steps) == {"Exchange"}

@@ -3,6 +3,8 @@
 import datetime
 
 from flowlab.operators.votes import majority_of_three, majority_vote, referee_join, votes_long
+from flowlab.plans import scoring
+from tests.compare import dealt_before_aggregation
 
 T0 = datetime.datetime(2026, 3, 21)
 
@@ -54,3 +56,7 @@ def test_majority_vote_prefers_most_votes(spark):
     rows = [("r1", "a", 1, 2.0, T0), ("r2", "b", 1, 2.0, T0), ("r3", "c", 1, 0.0, T0), ("r4", "d", 1, 1.0, T0)]
     out = majority_vote(votes_long(_scores(spark, rows))).collect()
     assert [(r["prediction"], r["votes"], r["voters"]) for r in out] == [(2.0, 2, 4)]
+
+
+def test_scores_of_one_file_are_not_sorted_in_one_task(spark, small_dir):
+    assert dealt_before_aggregation(scoring.votes(spark, small_dir), "flow_id")
