@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlab.functions.numeric import parse_start_time
-from flowlab.operators.joins import broadcast_if_small
+from flowlab.operators.joins import broadcast_if_small, dealt
 from flowlab.plans import common
 from flowlab.plans.records import _SQL_START_OK
 from flowlab.plans.scoring import _SQL_TRUTH, VOTES_LONG_SQL, votes
@@ -95,8 +95,8 @@ def host_detection(spark: SparkSession, table_dir: str) -> DataFrame:
     """
     tables = common.tables(spark, table_dir)
     as_bot = _predicted_as_bot(spark, table_dir)
-    scores = tables.flow_scores.select("run_id", "flow_id", "prediction").dropDuplicates(["run_id", "flow_id"])
-    flows = tables.netflows.select("flow_id", "capture_id", "SrcAddr").dropDuplicates(["flow_id"])
+    scores = dealt(tables.flow_scores.select("run_id", "flow_id", "prediction"), "run_id", "flow_id").dropDuplicates(["run_id", "flow_id"])
+    flows = dealt(tables.netflows.select("flow_id", "capture_id", "SrcAddr"), "flow_id").dropDuplicates(["flow_id"])
     hosts = scores.join(flows, "flow_id").groupBy("run_id", "capture_id", "SrcAddr").agg(
         (F.count(F.when(as_bot, 1)) * 2 > F.count(F.lit(1))).alias("is_flagged"))
     listed = tables.captures.select("capture_id", F.explode("infected_hosts").alias("SrcAddr")).distinct()

@@ -3,9 +3,9 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from flowlab.plans import common, detector, experiments, labelling, retraining, studies
+from flowlab.plans import common, comparisons, detector, experiments, labelling, retraining, studies
 from flowlab.workspace import versions
-from tests.compare import bag
+from tests.compare import bag, dealt_before_aggregation
 
 
 def test_bayes_predicts_the_likeliest_class(spark, small_dir):
@@ -115,3 +115,7 @@ def test_repeated_study_follows_from_its_accuracies(spark, small_dir):
     assert len(runs) == 3 and np.allclose([row["accuracy_a"], row["accuracy_b"], row["gain"], row["sd"]],
                                           [runs["dt"].mean(), runs["nb_ovr"].mean(), gap.mean(), gap.std()], atol=1e-9)
     assert (row["wins_a"], row["wins_b"]) == ((gap > 0).sum(), (gap < 0).sum())
+
+
+def test_hosts_are_judged_without_sorting_a_whole_file(spark, small_dir):
+    assert dealt_before_aggregation(comparisons.host_detection(spark, small_dir), "flow_id")
