@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from flowlab.operators.features import build_labelled_set, fit_feature_model, labelled_records
 from flowlab.sources.exports import load_exports, read_by_header
 from flowlab.sources.flows import FLOW_TEXT_FIELDS, NETFLOW_SCHEMA, preview, read_collector_csv, read_flows
+from tests.compare import dealt_before_aggregation
 
 T0 = datetime.datetime(2026, 3, 2, 2, 0, 0, 188327)
 
@@ -69,6 +70,7 @@ def test_collector_export_gets_stable_ids(spark, tmp_path, header):
     assert {r["Label"] for r in a.values()} == {"flow=From-Botnet", 'flow=Normal, "quoted"\nnext', None}
     assert {(r["Dir"], r["dTos"]) for r in a.values()} == {("  ->", None)}
     assert read_collector_csv(spark, str(tmp_path / "a"), keys=["SrcAddr"], header=header).count() == 1
+    assert dealt_before_aggregation(read_collector_csv(spark, str(tmp_path / "a"), header=header), "Label")
 
 
 def test_collector_export_leads_to_a_labelled_set(spark, tmp_path):
