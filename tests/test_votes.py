@@ -3,7 +3,7 @@
 import datetime
 
 from flowlab.operators.votes import majority_of_three, majority_vote, referee_join, votes_long
-from flowlab.plans import scoring
+from flowlab.plans import common, scoring
 from tests.compare import dealt_before_aggregation
 
 T0 = datetime.datetime(2026, 3, 21)
@@ -60,3 +60,7 @@ def test_majority_vote_prefers_most_votes(spark):
 
 def test_scores_of_one_file_are_not_sorted_in_one_task(spark, small_dir):
     assert dealt_before_aggregation(scoring.votes(spark, small_dir), "flow_id")
+
+
+def test_classes_of_one_file_are_not_sorted_in_one_task(spark, small_dir):
+    assert dealt_before_aggregation(common.class_names(spark, small_dir), "flow_id")
