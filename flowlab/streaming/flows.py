@@ -89,9 +89,13 @@ def start_scoring(spark: SparkSession, landing: str, features: PipelineModel, cl
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         recs = labelled_records(batch)
-        rows = L.to_vectors(build_labelled_set(recs, features).where(finite_features()))
-        scored = L.transform(classifier, rows).select("id", "labelName", F.col("prediction").cast("double"))
-        _merge_new(scored.join(recs.select("id", "capture_id"), "id"), output, ("id",))
+        rows = L.to_vectors(build_labelled_set(recs, features, carry=("capture_id",)).where(finite_features()))
+        scored = L.transform(classifier, rows).select(
+            "id", "labelName", F.col("prediction").cast("double"), "capture_id").persist()
+        try:
+            _merge_new(scored, output, ("id",))
+        finally:
+            scored.unpersist()
 
     records = read_flow_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
