@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlab.workspace import ensure_checkpoint_dir, run_folder
+from flowlab.workspace import ensure_checkpoint_dir, stored
 
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
@@ -21,13 +19,6 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Like ``saved``, as a compressed table: for rows that are many beside the input."""
-    place = f"{run_folder(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(place)
-    return df.sparkSession.read.parquet(place)
-
-
 def free_names(df: DataFrame, *names: str) -> list[str]:
     """Each name with as many underscores in front as keep it apart from the columns of ``df``."""
     taken, out = {c.lower() for c in df.columns}, []

@@ -68,6 +68,19 @@ def test_naive_bayes_roundtrip_and_floor(planted, tmp_path):
     assert _acc(L.predict(model, test)) >= _majority(test) - 0.10
 
 
+def test_one_vs_rest_scores_without_python_per_row(planted):
+    train, test = planted
+    model = L.fit(L.logistic_ovr(maxIter=5), train)
+    scored = L.predict(model, test)
+    assert "EvalPython" not in scored._jdf.queryExecution().executedPlan().toString()
+    own = model.transform(test).select("id", F.col("prediction").alias("p"))
+    assert scored.join(own, "id").where("prediction = p").count() == test.count()
+
+
+def test_fewer_learners_fit_at_once_on_more_rows():
+    assert [L.fits_at_once(n) for n in (0, 1000, 50_000_000, 10**10)] == [16, 16, 3, 1]
+
+
 def test_perceptron_predicts_valid_classes(planted):
     train, test = planted
     pred = L.predict(L.fit(L.perceptron(9, 3), train), test)
