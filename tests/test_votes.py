@@ -2,6 +2,7 @@
 
 import datetime
 
+from flowlab.operators import joins
 from flowlab.operators.votes import majority_of_three, majority_vote, referee_join, votes_long
 from flowlab.plans import common, scoring
 from tests.compare import dealt_before_aggregation
@@ -64,3 +65,19 @@ def test_scores_of_one_file_are_not_sorted_in_one_task(spark, small_dir):
 
 def test_classes_of_one_file_are_not_sorted_in_one_task(spark, small_dir):
     assert dealt_before_aggregation(common.class_names(spark, small_dir), "flow_id")
+
+
+def _largest_part(df):
+    return max(df.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect())
+
+
+def _many_scores(spark):
+    return spark.range(6000).selectExpr("'r' AS run_id", "'dt' AS method", "id AS flow_id", "0D AS prediction",
+                                        "timestamp_ntz'2026-03-21 00:00:00' AS scored_at")
+
+
+def test_tasks_line_up_a_bounded_number_of_votes(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_IN_TASK", 200)
+    votes = votes_long(_many_scores(spark))
+    assert votes.count() == 6000 and _largest_part(votes) < 300
+    assert _largest_part(referee_join(votes, ("dt",), ("p_dt",))) < 300
