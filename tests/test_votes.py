@@ -81,3 +81,9 @@ def test_tasks_line_up_a_bounded_number_of_votes(spark, monkeypatch):
     votes = votes_long(_many_scores(spark))
     assert votes.count() == 6000 and _largest_part(votes) < 300
     assert _largest_part(referee_join(votes, ("dt",), ("p_dt",))) < 300
+
+
+def test_tasks_count_a_bounded_number_of_votes(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_IN_TASK", 200)
+    counted = majority_vote(votes_long(_many_scores(spark)))
+    assert counted.count() == 6000 and _largest_part(counted) < 300
