@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from flowlab.operators import learners as L
 from flowlab.plans import common, comparisons, detector, experiments, labelling, retraining, studies
 from flowlab.workspace import versions
 from tests.compare import bag, dealt_before_aggregation
@@ -119,3 +120,11 @@ def test_repeated_study_follows_from_its_accuracies(spark, small_dir):
 
 def test_hosts_are_judged_without_sorting_a_whole_file(spark, small_dir):
     assert dealt_before_aggregation(comparisons.host_detection(spark, small_dir), "flow_id")
+
+
+def test_trees_learn_from_slots_of_the_stored_vectors(spark):
+    rows = spark.range(200).selectExpr("id", "cast(id % 2 AS double) AS labelIndex", "array(id % 2, 0D, id % 7) AS features")
+    stored = L.to_vectors(rows).drop("features")
+    with_signal, without = (experiments._fit_tree(stored, slots).transform(stored) for slots in ([0, 1], [1]))
+    right = [scored.where("prediction = labelIndex").count() for scored in (with_signal, without)]
+    assert right == [200, 100]
