@@ -87,3 +87,7 @@ def test_tasks_count_a_bounded_number_of_votes(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_IN_TASK", 200)
     counted = majority_vote(votes_long(_many_scores(spark)))
     assert counted.count() == 6000 and _largest_part(counted) < 300
+
+
+def test_large_tables_are_lined_up_in_small_parts(spark):
+    assert joins.parts_for(spark.range(12_000_000)) == 40
