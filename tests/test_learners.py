@@ -5,8 +5,10 @@ at random; every value comes from md5 of the row id, so the frame is the
 same on every run.
 """
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import OneVsRest
 from pyspark.sql import functions as F
 
 from flowlab.operators import learners as L
@@ -68,6 +70,24 @@ def test_naive_bayes_roundtrip_and_floor(planted, tmp_path):
     assert _acc(L.predict(model, test)) >= _majority(test) - 0.10
 
 
+def test_naive_bayes_reads_the_rows_once_for_all_classes(planted, monkeypatch):
+    train, _ = planted
+    own = L.naive_bayes_ovr().fit(train)
+    seen, fitted = [], OneVsRest.fit
+    monkeypatch.setattr(OneVsRest, "fit", lambda self, rows, *more: seen.append(rows.count()) or fitted(self, rows, *more))
+    model = L.fit(L.naive_bayes_ovr(), train)
+    assert seen == [3]  # one row for each class
+    for ours, single in zip(model.stages[0].models, own.models, strict=True):
+        assert np.allclose(ours.theta.toArray(), single.theta.toArray(), rtol=1e-12)
+        assert np.allclose(ours.pi.toArray(), single.pi.toArray(), rtol=1e-12)
+
+
+def test_naive_bayes_rejects_negative_features(planted):
+    negative = L.to_vectors(planted[0].drop(L.VECTOR).withColumn("features", F.transform("features", lambda x: x - 1)))
+    with pytest.raises(ValueError, match="not negative"):
+        L.fit(L.naive_bayes_ovr(), negative)
+
+
 def test_one_vs_rest_scores_without_python_per_row(planted):
     train, test = planted
     model = L.fit(L.logistic_ovr(maxIter=5), train)
