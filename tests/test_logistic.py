@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from flowlab.operators import learners as L
 from flowlab.operators import logistic
 from flowlab.operators.split import fold_assign, uniform
 from flowlab.operators.tuning import accuracy_evaluator
+from flowlab.plans import studies
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +58,15 @@ def test_searches_share_their_passes():
     found = logistic.search_together({k: logistic.minimum(np.zeros(2), np.zeros(2)) for k in range(1, 21)}, answers)
     assert all(np.allclose(x, k, atol=1e-3) for k, x in found.items())
     assert passes[0] == 20 and len(passes) < 20
+
+
+def test_studies_fit_the_class_models_together(rows, monkeypatch):
+    monkeypatch.setattr(L, "logistic_ovr", lambda **params: pytest.fail("each class has a fit of its own"))
+    assert len(studies.fit_method("lr_ovr", None, rows).stages[0].models) == 3
+
+
+def test_models_fitted_together_can_be_saved(rows, tmp_path):
+    model = logistic.fit_one_vs_rest(rows)
+    model.write().save(str(tmp_path / "model"))
+    loaded = L.predict(PipelineModel.load(str(tmp_path / "model")), rows).select("id", F.col("prediction").alias("p"))
+    assert L.predict(model, rows).join(loaded, "id").where("prediction = p").count() == rows.count()
