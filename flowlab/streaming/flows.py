@@ -16,7 +16,7 @@ finds its rows in place: no record is lost or written twice.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,7 +24,7 @@ from flowlab.functions.labels import DEFAULT_CLASS_PATTERNS, collapse_label
 from flowlab.operators import learners as L
 from flowlab.operators.features import build_labelled_set, finite_features, labelled_records
 from flowlab.sources.flows import NETFLOW_SCHEMA
-from flowlab.sources.ingest import typed_flows, validation_failures
+from flowlab.sources.ingest import is_valid_record, typed_flows, validation_failures
 from flowlab.workspace import path_exists
 
 
@@ -43,17 +43,23 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def _merge_new(rows: DataFrame, path: str, keys: tuple[str, ...], by_capture: bool = True) -> None:
-    """Append the rows whose keys the table at ``path`` lacks."""
-    spark, rows = rows.sparkSession, rows.dropDuplicates(list(keys))
+def _reach(rows: DataFrame, key: str, by_capture: bool = True) -> Row:
+    """Smallest and largest id of ``rows``, and their captures. Copies change none of these, so they may still be there."""
+    captures = F.collect_set("capture_id") if by_capture else F.lit(None)  # a handful of sessions at a time
+    return rows.agg(F.min(key), F.max(key), captures).first()
+
+
+def _merge_new(rows: DataFrame, path: str, keys: tuple[str, ...], by_capture: bool = True, reach: Row | None = None) -> None:
+    """Append the rows whose keys the table at ``path`` lacks. ``reach`` is theirs, or that of a table they all come from."""
+    spark = rows.sparkSession
+    new = rows.dropDuplicates(list(keys))
     if path_exists(spark, path):
-        captures = F.collect_set("capture_id") if by_capture else F.lit(None)  # a handful of sessions at a time
-        first, last, touched = rows.agg(F.min(keys[0]), F.max(keys[0]), captures).first()
+        first, last, touched = reach or _reach(rows, keys[0], by_capture)
         known = spark.read.schema(rows.schema).parquet(path).where(F.col(keys[0]).between(first, last))
         if by_capture:
             known = known.where(F.col("capture_id").isin(touched) | F.col("capture_id").isNull())
-        rows = rows.join(known.select(*keys), list(keys), "left_anti").select(rows.columns)
-    writer = rows.write.mode("append")
+        new = new.join(known.select(*keys), list(keys), "left_anti").select(rows.columns)
+    writer = new.write.mode("append")
     (writer.partitionBy("capture_id") if by_capture else writer).parquet(path)
 
 
@@ -63,15 +69,18 @@ def start_ingest(spark: SparkSession, landing: str, typed_path: str, quarantine_
     """Ingest delivered records into the typed flow table and the quarantine.
 
     Each flow_id is written at most once, to the typed table when its fields
-    validate or as one quarantine row per failing field otherwise.
+    validate or as one quarantine row per failing field otherwise. A batch is
+    read and validated once, for both tables.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        checked = batch.withColumn("valid", is_valid_record()).persist()
         try:
-            _merge_new(typed_flows(batch), typed_path, ("flow_id",))
-            _merge_new(validation_failures(batch), quarantine_path, ("flow_id", "column"), by_capture=False)
+            reach = _reach(checked, "flow_id")
+            _merge_new(typed_flows(checked, F.col("valid")), typed_path, ("flow_id",), reach=reach)
+            _merge_new(validation_failures(checked.where(~F.col("valid"))), quarantine_path, ("flow_id", "column"),
+                       by_capture=False, reach=reach)
         finally:
-            batch.unpersist()
+            checked.unpersist()
 
     records = read_flow_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

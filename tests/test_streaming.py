@@ -9,7 +9,8 @@ from flowlab.plans import studies
 from flowlab.sources.flows import FLOW_SCORES_SCHEMA, NETFLOW_SCHEMA, FlowTables
 from flowlab.sources.ingest import TYPED_FLOW_COLUMNS, ingest
 from flowlab.streaming.alarms import current_alarms, start_host_alarms
-from flowlab.streaming import start_ingest, start_label_counts, start_scoring
+from flowlab.streaming import flows, start_ingest, start_label_counts, start_scoring
+from flowlab.streaming.flows import _merge_new
 
 T = datetime.datetime(2026, 3, 2, 2, 0, 0)
 
@@ -56,6 +57,29 @@ def test_ingest_and_counts_survive_restarts(spark, tmp_path):
     assert {(r["capture_id"], r["labelName"]): r["n"] for r in spark.read.parquet(counts).collect()} == c
 
 
+def test_ingest_validates_a_batch_once(spark, tmp_path, monkeypatch):
+    merged = []
+
+    def merge_new(rows, path, keys, *args, **options):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        merged.append((keys, "InMemoryRelation" in plan, "infinity" in plan.split("InMemoryRelation")[0]))
+        _merge_new(rows, path, keys, *args, **options)
+
+    monkeypatch.setattr(flows, "_merge_new", merge_new)
+    # Made-up records: missing fields, a copy, and an id that comes once with valid and once with failing fields.
+    bare = (7, None, None, "2026/03/02 02:00:00", *[None] * 14)
+    deliveries = [[_flow(1), _flow(1), _flow(2), _flow(2, dur="n/a"), bare], [bare, (8, *[None] * 17), _flow(2), _flow(2, dur="n/a"), _flow(3)]]
+    landing, typed, quarantine = (str(tmp_path / x) for x in ("landing", "typed", "quarantine"))
+    for rows in deliveries:
+        spark.createDataFrame(rows, NETFLOW_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        start_ingest(spark, landing, typed, quarantine, str(tmp_path / "ck")).awaitTermination()
+    assert sorted(r["flow_id"] for r in spark.read.parquet(typed).collect()) == [1, 2, 3, 7]
+    failing = {tuple(r) for r in spark.read.parquet(quarantine).select("flow_id", "column", "value").collect()}
+    assert failing == {(2, "Dur", "n/a"), (8, "StartTime", None)}
+    typed_plans = [(cached, again) for keys, cached, again in merged if keys == ("flow_id",)]
+    assert typed_plans == [(True, False)] * 2  # number texts are matched below the kept batch, not above it
+
+
 def test_streamed_scores_equal_batch_scores(spark, small_dir, tmp_path):
     features, tree = studies.stored_models(spark, small_dir, "train_dt")
     landing, out = str(tmp_path / "landing"), str(tmp_path / "scores")
