labelled_set_train_fit: drop copies of records once

Symptom: The job shuffled every record with all its fields four times to drop copies, and most of them again to join the split to the records.
Evidence: Over 230,000 records (0.01 GB) it wrote 83 MB of shuffle data and read 102 MB; the plans held 12 sort aggregates, 18 exchanges and a sort-merge join.
Fix: Records without copies are stored once, with the columns the job needs. The split takes the raw fields along, so its parts need no join. Later passes read the stored columns.
Effect: at 1 GB of input CPU 1591 -> 910 s, shuffle 8.33 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 2.09 GB, longest task 10 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 11216 -> 3979 s, shuffle 49.96 -> 11.20 GB, spill 0.00 -> 0.00 GB, read 7.92 -> 12.97 GB, longest task 67 -> 43 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2030 -> 735 s, shuffle 8.33 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 2.09 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -30,6 +30,7 @@ from flowlab.operators.split import exact_split
 from flowlab.plans import common
 from flowlab.sources.flows import DEFAULT_FEATURES, DISCRETE_FEATURES, distinct_records
 from flowlab.plans.records import _sql_value
+from flowlab.workspace import stored
 
 # ---- reference SQL (DuckDB dialect) -------------------------------------------------
 
@@ -228,10 +229,10 @@ def labelled_set_options(spark: SparkSession, table_dir: str,
     return build_labelled_set(recs, Dictionaries.fit(recs, (LABEL_COLUMN, *discrete)), features, discrete, invalid=invalid)
 
 
-def labelled_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The labelled set computed in place (no model or table written)."""
-    recs = common.records(spark, table_dir)
-    return build_labelled_set(recs, fit_feature_model(recs))
+def labelled_rows(spark: SparkSession, table_dir: str, recs: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
+    """The labelled set computed in place (no model or table written); ``recs`` are its records, if they are at hand."""
+    recs = common.records(spark, table_dir) if recs is None else recs
+    return build_labelled_set(recs, fit_feature_model(recs), carry=carry)
 
 
 def assemble_sparse_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -256,10 +257,11 @@ def features_from_saved(spark: SparkSession, table_dir: str, fit_captures=(11, 1
 
 def labelled_set_train_fit(spark: SparkSession, table_dir: str, seed: int = common.DEFAULT_SEED) -> DataFrame:
     """Dictionaries fitted on the train part only; test rows with unseen values dropped."""
-    recs = common.records(spark, table_dir)
-    split = exact_split(labelled_rows(spark, table_dir).select("id", LABEL_COLUMN), seed=seed).select("id", "part")
-    # Read twice: to fit the dictionaries and to apply them.
-    parted = recs.select("id", LABEL_COLUMN, *DEFAULT_FEATURES).join(split, "id").checkpoint()
+    columns = ("id", LABEL_COLUMN, *DEFAULT_FEATURES)
+    # Copies are dropped once. The split then takes the raw fields along, so its parts need no join with the records.
+    recs = stored(common.records(spark, table_dir).select(*columns))
+    labelled = stored(labelled_rows(spark, table_dir, recs, carry=DEFAULT_FEATURES).select(*columns))
+    parted = exact_split(labelled, seed=seed).where("id is not null")
     model = fit_feature_model(parted.where(F.col("part") == "train"))
     return build_labelled_set(parted, model, carry=("part",)).select("id", "part", "labelIndex", LABEL_COLUMN, "features")
 

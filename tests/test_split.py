@@ -85,3 +85,28 @@ def test_split_exact_job_over_tables(spark, small_dir):
                                       F.sum(F.when(F.col("part") == "train", 1).otherwise(0)).alias("t")).collect()
     for r in per:
         assert r["t"] == math.floor(0.8 * r["n"] + 0.5)
+
+
+def test_train_fit_drops_copies_once_before_the_split(spark, tmp_path, monkeypatch):
+    from flowlab.plans import labelling
+    from flowlab.sources.flows import NETFLOW_SCHEMA
+
+    plans = []
+
+    def split(df, **options):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return exact_split(df, **options)
+
+    def flow(k, proto="tcp", label="flow=Background"):
+        # Made-up flow record for the test.
+        return (k, 11, None, None, "1.5", proto, None, None, "->", None, None, "CON", None, "n/a", "", "60", "40", label)
+
+    monkeypatch.setattr(labelling, "exact_split", split)
+    rows = [flow(k) for k in range(20)] * 2 + [flow(20, proto=None), flow(21, label=None), flow(22, "udp", "rare"), flow(None), flow(None)]
+    spark.createDataFrame(rows, NETFLOW_SCHEMA).write.parquet(str(tmp_path / "netflows.parquet"))
+    out = labelling.labelled_set_train_fit(spark, str(tmp_path)).collect()
+    assert sorted(r["id"] for r in out) == [*range(20), 22]
+    # The record without an id counts in its class, though it is not returned.
+    assert sum(r["part"] == "train" for r in out if r["id"] < 20) in (16, 17)
+    assert {tuple(r["features"]) for r in out if r["id"] < 20} == {(1.5, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 60.0, 40.0)}
+    assert len(plans) == 1 and "Aggregate" not in plans[0] and "Join" not in plans[0]
