@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowlab.functions.numeric import parse_start_time
 from flowlab.sources.flows import FLOW_SCORES_SCHEMA
 from flowlab.streaming.flows import _trigger, read_flow_stream
-from flowlab.workspace import publish, versions, withdraw
+from flowlab.workspace import path_exists, publish, versions, withdraw
 
 ALARM_KEYS = ("run_id", "host", "hour")
-_ARRIVED = {"flows": "flow_id long, host string, hour timestamp_ntz", "predictions": "flow_id long, run_id string, prediction double"}
+_ARRIVED = "scored boolean, flow_id long, host string, hour timestamp_ntz, run_id string, prediction double, batch long"
+_KINDS = {"flows": ("flow_id", "host", "hour"), "predictions": ("flow_id", "run_id", "prediction")}
 _COUNTS = "run_id string, host string, hour timestamp_ntz, flows long, bot_flows long"
 
 # The alarms after everything has arrived, as reference SQL (DuckDB).
@@ -31,8 +32,8 @@ def start_host_alarms(spark: SparkSession, flows: str, scores: str, output: str,
     """Keep the alarms of every run, host and hour up to date in ``output`` (read them with ``current_alarms``).
 
     A prediction and its flow may come in any order, and copies of either count
-    once however late they are. So every flow and prediction is kept, as narrow
-    tables with one folder for each batch. A batch counts the pairs that it
+    once however late they are. So every flow and prediction is kept, in a narrow
+    table with one folder for each batch. A batch counts the pairs that it
     completes: those of which either side came for the first time. It reads
     earlier rows only between its smallest and its largest flow id; collectors
     number records in turn, so Parquet's statistics skip most of them. A batch that
@@ -41,20 +42,19 @@ def start_host_alarms(spark: SparkSession, flows: str, scores: str, output: str,
     records = read_flow_stream(spark, flows).select(
         "flow_id", F.col("SrcAddr").alias("host"), F.date_trunc("hour", parse_start_time("StartTime")).cast("timestamp_ntz").alias("hour"))
     predictions = spark.readStream.schema(FLOW_SCORES_SCHEMA).parquet(scores).select("flow_id", "run_id", "prediction")
-    arrived = records.where("hour is not null").withColumn("scored", F.lit(False)).unionByName(
+    arrived = records.withColumn("scored", F.lit(False)).unionByName(
         predictions.withColumn("scored", F.lit(True)), allowMissingColumns=True)
     published: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        known = {}
-        for kind, columns in _ARRIVED.items():
-            rows = batch.where(F.col("scored") == (kind == "predictions")).select(*[c.split()[0] for c in columns.split(", ")])
-            rows.write.mode("overwrite").parquet(f"{output}/{kind}/batch={batch_id}")
-            known[kind] = spark.read.schema(f"{columns}, batch long").parquet(f"{output}/{kind}")
-        own = known["flows"].select("flow_id", "batch").union(known["predictions"].select("flow_id", "batch")).where(F.col("batch") == batch_id)
-        ids = F.col("flow_id").between(*own.agg(F.min("flow_id"), F.max("flow_id")).first())
-        first = {kind: rows.where(ids & (F.col("batch") <= batch_id)).groupBy(*[c for c in rows.columns if c != "batch"]).agg(
-            F.min("batch").alias(f"{kind}_since")) for kind, rows in known.items()}
+        ids = Observation()  # noted while the batch is written, so its sources are read once
+        usable = batch.where("scored or hour is not null")  # not in the stream, where it would parse each start time twice
+        usable.observe(ids, F.min("flow_id").alias("first"), F.max("flow_id").alias("last")).write.mode("overwrite").parquet(
+            f"{output}/arrived/batch={batch_id}")
+        known = _arrived(spark, output).where(
+            F.col("flow_id").between(ids.get["first"], ids.get["last"]) & (F.col("batch") <= batch_id))
+        first = {kind: known.where(F.col("scored") == (kind == "predictions")).groupBy(*columns).agg(
+            F.min("batch").alias(f"{kind}_since")) for kind, columns in _KINDS.items()}
         pairs = first["predictions"].join(first["flows"], "flow_id").where(F.greatest("predictions_since", "flows_since") == batch_id)
         as_bot = F.count(F.when(F.col("prediction") == bot_index, 1))
         pairs.groupBy(*ALARM_KEYS).agg(F.count(F.lit(1)).alias("flows"), as_bot.alias("bot_flows")).write.mode("overwrite").parquet(
@@ -69,6 +69,16 @@ def start_host_alarms(spark: SparkSession, flows: str, scores: str, output: str,
     return _trigger(arrived.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
+def _arrived(spark: SparkSession, output: str) -> DataFrame:
+    """Every flow and prediction kept in ``output``, with the batch it came in."""
+    known = spark.read.schema(_ARRIVED).parquet(f"{output}/arrived")
+    for kind in _KINDS:  # older outputs also hold one table for each kind
+        if path_exists(spark, f"{output}/{kind}"):
+            rows = spark.read.parquet(f"{output}/{kind}").withColumn("scored", F.lit(kind == "predictions"))
+            known = known.unionByName(rows, allowMissingColumns=True)
+    return known
+
+
 def current_alarms(spark: SparkSession, output: str) -> DataFrame:
     """(run_id, host, hour, flows, bot_flows) of the alarms that stand now."""
     found = versions(spark, f"{output}/alarms")

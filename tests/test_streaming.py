@@ -114,3 +114,32 @@ def test_host_alarms_keep_no_rows_in_the_streams_state(spark, tmp_path):
         start_host_alarms(spark, flows, scores, out, checkpoint).awaitTermination()
         assert [tuple(r)[3:] for r in current_alarms(spark, out).collect()] == [(2, 2)]
     assert os.path.isdir(checkpoint + "/offsets") and not os.path.exists(checkpoint + "/state")
+
+
+def test_host_alarms_read_each_delivery_once(spark, tmp_path):
+    # Made-up flows and predictions; some miss their host or hour, others come twice.
+    flows, scores, out, checkpoint = (str(tmp_path / x) for x in ("flows", "scores", "out", "ck"))
+    no_host, no_hour = list(_flow(3)), list(_flow(4))
+    no_host[6], no_hour[3] = None, "n/a"
+    for _ in range(2):
+        spark.createDataFrame([_flow(1), _flow(1), no_host, no_hour], NETFLOW_SCHEMA).write.mode("append").parquet(flows)
+        spark.createDataFrame([("r", "dt", k, 1.0, T) for k in (1, 3, 3, 4, 5)], FLOW_SCORES_SCHEMA).write.mode("append").parquet(scores)
+        query = start_host_alarms(spark, flows, scores, out, checkpoint)
+        query.awaitTermination()
+        assert sum(p["numInputRows"] for p in query.recentProgress) == 9
+        assert sorted((r["host"] or "", r["flows"], r["bot_flows"]) for r in current_alarms(spark, out).collect()) == [("", 1, 1), ("10.0.0.1", 1, 1)]
+
+
+def test_host_alarms_go_on_from_one_table_for_each_kind(spark, tmp_path):
+    # Made-up flows and predictions. The first batch is put where older outputs keep it.
+    flows, scores, out, checkpoint = (str(tmp_path / x) for x in ("flows", "scores", "out", "ck"))
+    for ids, predicted in [([1, 2], [1, 3]), ([1, 3], [1, 2])]:
+        spark.createDataFrame([_flow(k) for k in ids], NETFLOW_SCHEMA).write.mode("append").parquet(flows)
+        spark.createDataFrame([("r", "dt", k, 1.0, T) for k in predicted], FLOW_SCORES_SCHEMA).write.mode("append").parquet(scores)
+        start_host_alarms(spark, flows, scores, out, checkpoint).awaitTermination()
+        if ids == [1, 2]:
+            batch = spark.read.parquet(f"{out}/arrived/batch=0").localCheckpoint()
+            batch.where("not scored").select("flow_id", "host", "hour").write.parquet(f"{out}/flows/batch=0")
+            batch.where("scored").select("flow_id", "run_id", "prediction").write.parquet(f"{out}/predictions/batch=0")
+            batch.where("false").write.mode("overwrite").parquet(f"{out}/arrived/batch=0")
+    assert [tuple(r)[3:] for r in current_alarms(spark, out).collect()] == [(3, 3)]
